@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.operators.ordering import count_pages, number_rows, page_rows
+from flowsight.operators.ordering import count_pages, number_rows, page_rows, then_by_content
 from flowsight.schema import EXPLORER_COLUMNS
 
 # Searches evaluated per broadcast; larger search tables are split into batches.
@@ -30,7 +30,9 @@ _LISTS = (
     ("dst_ips", "dst_ip"),
 )
 
-MATCH_ORDER = (F.col("ts").asc(), F.col("log_id").asc())
+def match_order() -> list[Column]:
+    """Order of a search's matches: time, then ``log_id``, then the other columns."""
+    return then_by_content([F.col("ts").asc(), F.col("log_id").asc()], EXPLORER_COLUMNS[1:])
 
 
 def _list_allows(list_col: str, value_col: str) -> Column:
@@ -94,7 +96,7 @@ def explore_search(flows: DataFrame, searches: DataFrame) -> DataFrame:
     matches = search_matches(flows, searches).select(
         "search_id", "row_cap", "log_id", *EXPLORER_COLUMNS
     )
-    numbered = number_rows(matches, list(MATCH_ORDER), partition_by=["search_id"])
+    numbered = number_rows(matches, match_order(), partition_by=["search_id"])
     kept = numbered.where(F.col("row_cap").isNull() | (F.col("position") <= F.col("row_cap")))
     return kept.select("search_id", "position", "log_id", *EXPLORER_COLUMNS)
 
@@ -113,7 +115,7 @@ def search_match_counts(flows: DataFrame, searches: DataFrame, page_size: int =
 def page_search_results(flows: DataFrame, searches: DataFrame, page: int = 2, size: int = 20) -> DataFrame:
     """One page of each search's matches in time order (row caps ignored)."""
     matches = search_matches(flows, searches).select("search_id", "log_id", *EXPLORER_COLUMNS)
-    paged = page_rows(matches, list(MATCH_ORDER), page, size, partition_by=["search_id"])
+    paged = page_rows(matches, match_order(), page, size, partition_by=["search_id"])
     return paged.select("search_id", "position", "log_id", *EXPLORER_COLUMNS)
 
 

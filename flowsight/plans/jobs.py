@@ -219,7 +219,7 @@ def explorer_search_export(spark: SparkSession, folder: str) -> DataFrame:
     matches = explore.search_matches(flows, searches).select(
         "search_id", "row_cap", "log_id", "ts", "src_ip", "dst_ip", "protocol", "src_port", "dst_port", "rule_id", "action"
     )
-    numbered = ordering.number_rows(matches, list(explore.MATCH_ORDER), partition_by=["search_id"])
+    numbered = ordering.number_rows(matches, explore.match_order(), partition_by=["search_id"])
     numbered.write.parquet(f"{run}/numbered")
     numbered = spark.read.parquet(f"{run}/numbered")
     returned = numbered.where(F.col("row_cap").isNull() | (F.col("position") <= F.col("row_cap"))).drop("row_cap")
@@ -232,7 +232,10 @@ def explorer_search_export(spark: SparkSession, folder: str) -> DataFrame:
 def sort_flows(spark: SparkSession, folder: str) -> DataFrame:
     """All flows by source address (nulls first), newest first, with positions."""
     logs = _flows(spark, folder)
-    return ordering.sort_logs(logs, [F.col("src_ip").asc_nulls_first(), F.col("ts").desc_nulls_last()])
+    order = ordering.then_by_content(
+        [F.col("src_ip").asc_nulls_first(), F.col("ts").desc_nulls_last(), F.col("log_id").asc()], FLOW_COLUMNS[3:]
+    )
+    return ordering.number_rows(logs, order)
 
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +294,8 @@ def parse_lines_strict_cr(spark: SparkSession, folder: str) -> DataFrame:
 def scan_earliest_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The first 10,000 flows by event time (null times last), then ``log_id``."""
     logs = _flows(spark, folder)
-    return ordering.first_rows(logs, [F.col("ts").asc_nulls_last(), F.col("log_id").asc()], 10_000)
+    order = ordering.then_by_content([F.col("ts").asc_nulls_last(), F.col("log_id").asc()], FLOW_COLUMNS[2:])
+    return ordering.first_rows(logs, order, 10_000)
 
 
 def export_flows_csv(spark: SparkSession, folder: str) -> DataFrame:
