@@ -59,41 +59,48 @@ def top_admin_targets(logs: DataFrame, n: int = 5, ports: Iterable[int] = ADMIN_
     return top_values(filter_admin_ports(logs, ports), "dst_ip", n)
 
 
-def _as_report(df: DataFrame, report: str, item: str) -> DataFrame:
-    return df.select(
-        F.lit(report).alias("report"),
-        F.col("rank").cast("int").alias("rank"),
-        F.col(item).cast("string").alias("item"),
-        F.col("flows").cast("bigint").alias("flows"),
-    )
-
-
-def traffic_report(logs: DataFrame, n: int = 5) -> DataFrame:
-    """The nine traffic reports as long rows (report, rank, item, flows).
-
-    Protocol reports list every protocol with a non-zero count, ranked by count
-    then protocol text. The flows are read once per report; callers reading a
-    large store should pass a persisted or pre-filtered DataFrame.
+def traffic_report(logs: DataFrame, n: int = 5, ports: Iterable[int] = ADMIN_PORTS) -> DataFrame:
+    """The nine traffic reports as long rows (report, rank, item, flows), in one pass.
+
+    Each flow is unpivoted into one (report, item) row per report it counts in,
+    rows are counted per (report, item) with map-side partial aggregation, and one
+    window ranks each report: by count descending, then item ascending (ports
+    numerically). Protocol reports keep every protocol with a non-zero count;
+    the others keep the top ``n``, which Spark enforces per task before shuffling.
     """
-    dist = protocol_distribution(logs)
-    parts = []
-    for report, measure in (("protocol_all", "flows"), ("protocol_denied", "denied"), ("protocol_permitted", "permitted")):
-        counts = dist.where(F.col(measure) > 0).select("protocol", F.col(measure).alias("flows"))
-        ranked = counts.withColumn(
-            "rank",
-            F.row_number().over(
-                # One row per protocol: a small table, so one window is cheap.
-                Window.orderBy(F.col("flows").desc(), F.col("protocol"))
-            ),
+    action = F.col("action")
+    admin = F.col("dst_port").isin(list(ports))
+    reports = [
+        ("protocol_all", "protocol", None),
+        ("protocol_denied", "protocol", action == DENY),
+        ("protocol_permitted", "protocol", action == PERMIT),
+        ("destinations", "dst_ip", None),
+        ("talkers", "src_ip", None),
+        ("permitted_ports", "dst_port", action == PERMIT),
+        ("denied_ports", "dst_port", action == DENY),
+        ("admin_sources", "src_ip", (action == PERMIT) & admin),
+        ("admin_targets", "dst_ip", admin),
+    ]
+    entries = []
+    for report, column, only in reports:
+        keep = F.col(column).isNotNull() if only is None else (F.col(column).isNotNull() & F.coalesce(only, F.lit(False)))
+        is_port = column.endswith("_port")
+        entries.append(
+            F.when(
+                keep,
+                F.struct(
+                    F.lit(report).alias("report"),
+                    F.col(column).cast("string").alias("item"),
+                    (F.col(column) if is_port else F.lit(None)).cast("int").alias("port"),
+                ),
+            )
         )
-        parts.append(_as_report(ranked, report, "protocol"))
-    parts.append(_as_report(top_destinations(logs, n), "destinations", "dst_ip"))
-    parts.append(_as_report(top_talkers(logs, n), "talkers", "src_ip"))
-    parts.append(_as_report(top_permitted_ports(logs, n), "permitted_ports", "dst_port"))
-    parts.append(_as_report(top_denied_ports(logs, n), "denied_ports", "dst_port"))
-    parts.append(_as_report(top_admin_sources(logs, n), "admin_sources", "src_ip"))
-    parts.append(_as_report(top_admin_targets(logs, n), "admin_targets", "dst_ip"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    counted = (
+        logs.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+        .groupBy("e.report", "e.item", "e.port")
+        .agg(F.count(F.lit(1)).alias("flows"))
+    )
+    window = Window.partitionBy("report").orderBy(F.col("flows").desc(), F.col("port").asc(), F.col("item").asc())
+    ranked = counted.withColumn("rank", F.row_number().over(window))
+    capped = ranked.where(F.col("report").startswith("protocol_") | (F.col("rank") <= n))
+    return capped.select("report", F.col("rank").cast("int"), "item", F.col("flows").cast("bigint"))
