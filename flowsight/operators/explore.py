@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from flowsight.operators.ordering import count_pages, number_rows, page_rows, then_by_content
 from flowsight.schema import EXPLORER_COLUMNS
+from flowsight.session import spread
 
 # Searches evaluated per broadcast; larger search tables are split into batches.
 SEARCHES_PER_BROADCAST = 4096
@@ -70,6 +71,7 @@ def _pair(flows: DataFrame, searches: DataFrame, condition: Column) -> DataFrame
     in one join, more are split by a hash of the search id into batches of about
     that size, each broadcast and joined in turn.
     """
+    flows = spread(flows, "log_id")
     n = searches.count()
     batches = max(1, math.ceil(n / SEARCHES_PER_BROADCAST))
     if batches == 1:
@@ -141,7 +143,7 @@ def cascading_facets(flows: DataFrame, searches: DataFrame) -> DataFrame:
         if value_col in ("src_port", "dst_port", "src_ip", "dst_ip"):
             allows = allows & F.col(value_col).isNotNull()
         reach = reach & allows
-    exploded = pairs.select("search_id", F.explode(F.filter(F.array(*facets), lambda x: x.isNotNull())).alias("f"))
+    exploded = pairs.select("search_id", F.explode(F.array(*facets)).alias("f")).where(F.col("f").isNotNull())
     return exploded.select("search_id", "f.facet", "f.value").distinct()
 
 

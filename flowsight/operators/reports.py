@@ -96,7 +96,8 @@ def traffic_report(logs: DataFrame, n: int = 5, ports: Iterable[int] = ADMIN_POR
             )
         )
     counted = (
-        logs.select(F.explode(F.filter(F.array(*entries), lambda e: e.isNotNull())).alias("e"))
+        logs.select(F.explode(F.array(*entries)).alias("e"))
+        .where(F.col("e").isNotNull())
         .groupBy("e.report", "e.item", "e.port")
         .agg(F.count(F.lit(1)).alias("flows"))
     )

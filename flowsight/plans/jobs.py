@@ -18,7 +18,7 @@ from flowsight.operators import anomaly
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
 from flowsight.schema import FLOW_COLUMNS
-from flowsight.session import ensure_utc, new_run_dir
+from flowsight.session import ensure_utc, new_run_dir, spread
 from flowsight.sources import export
 from flowsight.sources.lines import parse_lines, rejected_lines as rejected
 from flowsight.sources.store import read_flows, read_log_table, read_table, write_log_table
@@ -277,7 +277,7 @@ def sorted_addresses(spark: SparkSession, folder: str) -> DataFrame:
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     ensure_utc(spark)
-    return read_table(spark, folder, "fw_lines")
+    return spread(read_table(spark, folder, "fw_lines"), "file_name", "line_no")
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:

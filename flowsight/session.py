@@ -40,3 +40,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Give the SparkContext a checkpoint folder when the cluster named none."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{output_root(spark)}/flowsight/_checkpoints")
+
+
+def spread(df, *columns: str):
+    """Spread a DataFrame read as fewer partitions than the cluster has cores.
+
+    CPU-heavy per-row work (parsing, matching many searches) on a small input
+    that fits in one or two file splits would otherwise run on one or two cores.
+    Inputs with enough partitions, as every large input has, are returned as
+    they are, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *columns)
