@@ -21,14 +21,17 @@ from pyspark.sql import functions as F
 
 # One decimal octet 0-255 written without leading zeros.
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_PATTERN = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+# IPv4 text (unanchored body, for use inside larger patterns).
+IPV4_BODY = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
+IPV4_PATTERN = rf"^{IPV4_BODY}\z"
 # An IPv6 text whose last 32 bits are written as a dotted quad.
-_IPV6_WITH_V4_TAIL = rf"^(.*:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+_IPV6_WITH_V4_TAIL = rf"^(.*:){_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 
 
-def _ipv6_pattern() -> str:
+def _ipv6_body() -> str:
     """Regex of every valid IPv6 text: eight hex groups, one ``::`` standing for at
-    least one zero group, and optionally a dotted quad as the last two groups."""
+    least one zero group, and optionally a dotted quad as the last two groups.
+    Unanchored, for use inside larger patterns."""
     h = "[0-9A-Fa-f]{1,4}"
     v4 = rf"{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}"
 
@@ -41,10 +44,11 @@ def _ipv6_pattern() -> str:
         forms.append(f"{left(a)}::{right}")
     for a in range(6):
         forms.append(f"{left(a)}::(?:{h}:){{0,{5 - a}}}{v4}")
-    return "^(?:" + "|".join(forms) + ")$"
+    return "(?:" + "|".join(forms) + ")"
 
 
-IPV6_PATTERN = _ipv6_pattern()
+IPV6_BODY = _ipv6_body()
+IPV6_PATTERN = rf"^{IPV6_BODY}\z"
 
 # Home networks of the site; sources inside them are the site's own hosts.
 HOME_NETWORKS = ("103.0.0.0/8", "10.70.0.0/16", "159.84.0.0/16", "192.168.0.0/16")

@@ -20,7 +20,7 @@ ISO_TIME = (
     r"(Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?)?"
 )
 # The time ends a field; anything before it in the field is a tolerated prefix.
-ISO_TIME_SUFFIX = rf"{ISO_TIME}$"
+ISO_TIME_SUFFIX = rf"{ISO_TIME}\z"
 
 
 def is_iso_time(c: Column | str) -> Column:

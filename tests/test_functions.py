@@ -11,7 +11,7 @@ import numpy as np
 
 from pyspark.sql import functions as F
 
-from flowsight.functions.addresses import IPV6_PATTERN, address_order, in_networks, ipv6_key, is_ip
+from flowsight.functions.addresses import IPV6_BODY, address_order, in_networks, ipv6_key, is_ip
 from flowsight.functions.numbers import round_half_even
 from flowsight.functions.timestamps import parse_iso_time
 
@@ -21,14 +21,14 @@ def test_ipv6_pattern_agrees_with_python_parser():
     pieces = ["", "0", "1", "ab", "ffff", "12345", "g", "1.2.3.4", "300.1.1.1", "01.2.3.4"]
     cases = ["::", "::1", "1::", "1:2:3:4:5:6:7::", "::ffff:10.70.0.1", "1::2::3", "2001:DB8::1", "1.2.3.4"]
     cases += [":".join(rng.choice(pieces) for _ in range(rng.randint(1, 9))) for _ in range(5000)]
-    pattern = re.compile(IPV6_PATTERN)
+    pattern = re.compile(IPV6_BODY)
     for text in cases:
         try:
             ipaddress.IPv6Address(text)
             valid = "%" not in text
         except ValueError:
             valid = False
-        assert bool(pattern.match(text)) == valid, text
+        assert bool(pattern.fullmatch(text)) == valid, text
 
 
 def test_ipv6_key_expands_to_128_bits(spark):
