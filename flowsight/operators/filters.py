@@ -183,3 +183,28 @@ def filter_profiles(
 def sources_in_networks(profile: DataFrame, cidrs: Iterable[str] = HOME_NETWORKS) -> DataFrame:
     """Profile rows whose source lies in any of the networks."""
     return profile.where(in_networks("src_ip", list(cidrs)))
+
+
+def explore_logs(
+    logs: DataFrame,
+    start: object = None,
+    end: object = None,
+    protocols: object = None,
+    actions: object = None,
+    src_ports: object = None,
+    dst_ports: object = None,
+    src_ips: object = None,
+    dst_ips: object = None,
+) -> DataFrame:
+    """The explorer's query: time window, then protocol, action, port and address
+    selections, all ANDed, in the explorer's eight columns plus ``log_id``.
+
+    Empty selections restrict nothing; rows with a null time, port or address
+    never match.
+    """
+    out = filter_time_range(logs, start, end)
+    out = filter_protocols(out, protocols)
+    out = filter_actions(out, actions)
+    out = filter_ports(out, src_ports, dst_ports)
+    out = filter_addresses(out, src_ips, dst_ips)
+    return out.select("log_id", *EXPLORER_COLUMNS)

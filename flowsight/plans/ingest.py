@@ -5,15 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.operators.profile import source_profile
+from flowsight.schema import FLOW_COLUMNS
 from flowsight.streaming.ingest import IngestPaths, ingest_log_files, read_store
 
 
-def refresh_source_profile(spark: SparkSession, paths: IngestPaths, profile_table: str) -> DataFrame:
-    """Ingest the files not yet taken, then rebuild the stored profile over all stored flows.
+def refresh_source_profile(
+    spark: SparkSession, paths: IngestPaths, profile_table: str, history: DataFrame | None = None
+) -> DataFrame:
+    """Ingest the files not yet taken, then rebuild the stored profile over all flows.
 
-    The profile table is replaced as a whole. A rerun after a stop ingests only the
-    files no earlier run committed, so no file is appended twice.
+    ``history`` holds flows stored before this ingest pipeline existed (for
+    example an older flow table); the profile covers them and every ingested
+    flow, nothing de-duplicated. The profile table is replaced as a whole. A
+    rerun after a stop ingests only files no earlier run committed, so no file is
+    appended twice.
     """
     ingest_log_files(spark, paths)
-    source_profile(read_store(spark, paths.store)).write.mode("overwrite").parquet(profile_table)
+    flows = read_store(spark, paths.store)
+    if history is not None:
+        flows = history.select(*FLOW_COLUMNS).unionByName(flows)
+    source_profile(flows).write.mode("overwrite").parquet(profile_table)
     return spark.read.parquet(profile_table)

@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.functions.addresses import HOME_NETWORKS, address_order
+from flowsight.functions.addresses import HOME_NETWORKS
 from flowsight.operators import drilldown, explore, filters, ordering, ranking, reports
-from flowsight.operators import anomaly
+from flowsight.operators import anomaly, listings
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
 from flowsight.schema import FLOW_COLUMNS
@@ -240,36 +240,17 @@ def sort_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_values(spark: SparkSession, folder: str) -> DataFrame:
     """Option lists: distinct protocols, actions, inbound interfaces and source addresses."""
-    logs = _flows(spark, folder)
-    fields = ("protocol", "action", "in_interface", "src_ip")
-    pairs = logs.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in fields])).alias("p")
-    ).select("p.field", "p.value")
-    return pairs.where(F.col("value").isNotNull()).distinct()
+    return listings.distinct_values(_flows(spark, folder))
 
 
 def sorted_ports(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct source and destination ports in numeric order with positions."""
-    logs = _flows(spark, folder)
-    pairs = logs.select(
-        F.explode(F.array(F.struct(F.lit("src_port").alias("field"), F.col("src_port").alias("port")),
-                          F.struct(F.lit("dst_port").alias("field"), F.col("dst_port").alias("port")))).alias("p")
-    ).select("p.field", "p.port")
-    distinct = pairs.where(F.col("port").isNotNull()).distinct()
-    numbered = ordering.number_rows(distinct, [F.col("port").asc()], partition_by=["field"])
-    return numbered.select("field", F.col("position").cast("int"), "port")
+    return listings.sorted_ports(_flows(spark, folder))
 
 
 def sorted_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct source and destination addresses in address order with positions."""
-    logs = _flows(spark, folder)
-    pairs = logs.select(
-        F.explode(F.array(F.struct(F.lit("src_ip").alias("field"), F.col("src_ip").alias("address")),
-                          F.struct(F.lit("dst_ip").alias("field"), F.col("dst_ip").alias("address")))).alias("p")
-    ).select("p.field", "p.address")
-    distinct = pairs.where(F.col("address").isNotNull()).distinct().withColumn("_key", address_order("address"))
-    numbered = ordering.number_rows(distinct, [F.col("_key").asc()], partition_by=["field"])
-    return numbered.select("field", F.col("position").cast("int"), "address")
+    return listings.sorted_addresses(_flows(spark, folder))
 
 
 # --- raw lines, store and exports ------------------------------------------------------
@@ -318,9 +299,7 @@ def export_flows_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def time_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """First and last UTC day with a flow and the days between, both counted."""
-    logs = _flows(spark, folder).where(F.col("ts").isNotNull())
-    bounds = logs.agg(F.min(F.to_date("ts")).alias("first_day"), F.max(F.to_date("ts")).alias("last_day"))
-    return bounds.withColumn("days", (F.datediff("last_day", "first_day") + 1).cast("int"))
+    return listings.time_bounds(_flows(spark, folder))
 
 
 def write_flow_table(spark: SparkSession, folder: str) -> DataFrame:

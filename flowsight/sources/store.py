@@ -47,3 +47,15 @@ def read_log_table(
     if last_day is not None:
         logs = logs.where(F.col("log_date") <= F.lit(last_day).cast("date"))
     return logs.select(*FLOW_COLUMNS)
+
+
+def scan_logs(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
+    """Every stored flow, or the first ``limit`` by time (null times last) then ``log_id``.
+
+    The cap is an ordered limit applied after any filters the caller adds, planned
+    as a per-partition top-k.
+    """
+    logs = read_log_table(spark, path)
+    if limit is None:
+        return logs
+    return logs.orderBy(F.col("ts").asc_nulls_last(), F.col("log_id").asc()).limit(limit)

@@ -44,6 +44,8 @@ class IngestPaths:
 
     ``landing``: folder the log files are rotated into. ``store``: the flow store.
     ``quarantine``: rejected lines. ``checkpoints``: one sub-folder per query.
+    The store is owned by this pipeline's file sink: no other query or batch job
+    may write into it, since readers follow the sink's commit log.
     """
 
     landing: str
