@@ -102,6 +102,9 @@ def traffic_report(logs: DataFrame, n: int = 5, ports: Iterable[int] = ADMIN_POR
         .agg(F.count(F.lit(1)).alias("flows"))
     )
     window = Window.partitionBy("report").orderBy(F.col("flows").desc(), F.col("port").asc(), F.col("item").asc())
-    ranked = counted.withColumn("rank", F.row_number().over(window))
-    capped = ranked.where(F.col("report").startswith("protocol_") | (F.col("rank") <= n))
-    return capped.select("report", F.col("rank").cast("int"), "item", F.col("flows").cast("bigint"))
+    is_protocol = F.col("report").startswith("protocol_")
+    # Protocol reports are short and kept whole; the others keep their top n, a
+    # limit Spark applies in each task before the window's shuffle.
+    protocols = counted.where(is_protocol).withColumn("rank", F.row_number().over(window))
+    tops = counted.where(~is_protocol).withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
+    return protocols.unionByName(tops).select("report", F.col("rank").cast("int"), "item", F.col("flows").cast("bigint"))

@@ -135,6 +135,21 @@ def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
     return spark.read.parquet(quarantine).select("file_name", "line_no", "value", "reason")
 
 
+STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, backed up to the checkpoint)
+    unless the session already names a state store provider.
+
+    The live profile keeps a set of ports per source; RocksDB holds such state
+    outside the JVM heap. A query keeps the provider it first started with.
+    """
+    if not spark.conf.get(STATE_PROVIDER_CONF, None):
+        spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+
+
 def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(path)
@@ -159,6 +174,7 @@ def start_live_profile(
     Distinct port counts keep the set of ports seen per source in the state store
     (at most 65,536 per source and field); plain counts are merged map-side.
     """
+    use_rocksdb_state(spark)
     flows = _parsed_flows_stream(spark, landing).where(F.col("src_ip").isNotNull())
     profile = flows.groupBy("src_ip").agg(*profile_aggregates(distinct="set")).select(*PROFILE_COLUMNS)
     writer = (
