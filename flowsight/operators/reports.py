@@ -108,3 +108,38 @@ def traffic_report(logs: DataFrame, n: int = 5, ports: Iterable[int] = ADMIN_POR
     protocols = counted.where(is_protocol).withColumn("rank", F.row_number().over(window))
     tops = counted.where(~is_protocol).withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
     return protocols.unionByName(tops).select("report", F.col("rank").cast("int"), "item", F.col("flows").cast("bigint"))
+
+
+def rule_usage(logs: DataFrame) -> DataFrame:
+    """Per non-null firewall rule: flows, permitted and denied flows, and distinct sources.
+
+    Shows which rules carry the traffic and which rules block whom. The distinct
+    source count aggregates on (rule, source) first, so a busy rule is spread over
+    many reducers.
+    """
+    return (
+        logs.where(F.col("rule_id").isNotNull())
+        .groupBy("rule_id")
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.count_if(F.col("action") == PERMIT).alias("permits"),
+            F.count_if(F.col("action") == DENY).alias("denies"),
+            F.count_distinct("src_ip").alias("sources"),
+        )
+    )
+
+
+def daily_top_denied(logs: DataFrame, n: int = 5) -> DataFrame:
+    """Per UTC day, the ``n`` sources with most denied flows (ties by address).
+
+    Counting per (day, source) first bounds each day by its number of sources,
+    and the ``rank <= n`` filter is applied per task before the window's shuffle.
+    """
+    counts = (
+        logs.where((F.col("action") == DENY) & F.col("src_ip").isNotNull() & F.col("ts").isNotNull())
+        .groupBy(F.to_date("ts").alias("day"), "src_ip")
+        .agg(F.count(F.lit(1)).alias("denies"))
+    )
+    window = Window.partitionBy("day").orderBy(F.col("denies").desc(), F.col("src_ip").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
+    return ranked.select("day", F.col("rank").cast("int"), "src_ip", "denies")

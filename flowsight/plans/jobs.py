@@ -352,6 +352,16 @@ def traffic_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.traffic_report(_flows(spark, folder))
 
 
+def rule_usage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per firewall rule: flows, permits, denies and distinct sources."""
+    return reports.rule_usage(_flows(spark, folder))
+
+
+def daily_top_denied_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day, the five most denied sources."""
+    return reports.daily_top_denied(_flows(spark, folder))
+
+
 def flows_on_interface(spark: SparkSession, folder: str) -> DataFrame:
     """Flows that entered on interface eth1."""
     return filters.filter_interface(_flows(spark, folder), "eth1")
