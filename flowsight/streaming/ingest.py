@@ -36,6 +36,8 @@ from flowsight.sources.lines import number_lines, parse_lines
 
 # Files taken per micro-batch, bounding each batch however many files wait.
 FILES_PER_TRIGGER = 1000
+# Writers per day and micro-batch: few files per day, yet a busy day is spread.
+WRITERS_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -78,8 +80,14 @@ def _trigger(writer, available_now: bool, interval: str):
 def start_flow_ingest(
     spark: SparkSession, paths: IngestPaths, available_now: bool = True, interval: str = "1 minute"
 ) -> StreamingQuery:
-    """Parse arriving lines and append the flows to the day-partitioned store, exactly once."""
+    """Parse arriving lines and append the flows to the day-partitioned store, exactly once.
+
+    Rows are shuffled by (day, one of ``WRITERS_PER_DAY`` hash buckets) before the
+    write, so each micro-batch writes a few files per day instead of one per task
+    and day.
+    """
     flows = parse_lines(log_lines_stream(spark, paths.landing)).where(F.col("reason").isNull()).select(*FLOW_COLUMNS)
+    flows = flows.repartition("log_date", F.pmod(F.col("log_id"), F.lit(WRITERS_PER_DAY)))
     writer = (
         flows.writeStream.format("parquet")
         .partitionBy("log_date")
