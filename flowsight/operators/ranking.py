@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsight.functions.addresses import HOME_NETWORKS, in_networks
+
 
 def _ranked(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
     top = df.orderBy(*order).limit(n)
@@ -79,6 +81,12 @@ def top_sources_by_well_known(profile: DataFrame, n: int = 10) -> DataFrame:
     return top_rows(profile, "well_known_flows", n)
 
 
+def top_network_sources(profile: DataFrame, cidrs: Sequence[str] = HOME_NETWORKS, n: int = 10) -> DataFrame:
+    """Sources inside the given networks (the home networks by default) with most permits."""
+    inside = profile.where(in_networks("src_ip", list(cidrs)))
+    return top_rows(inside, "permits", n)
+
+
 def top_well_known_permits(profile: DataFrame, n: int = 10) -> DataFrame:
     """The well-known ranking's counts without addresses: well-known flows and permits."""
     return top_rows(profile, "well_known_flows", n, columns=["well_known_flows", "permits"])

@@ -109,7 +109,7 @@ def top_well_known_permits(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_home_network_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Ten home-network sources with most permits."""
-    return ranking.top_rows(filters.sources_in_networks(_profile(spark, folder)), "permits", 10)
+    return ranking.top_network_sources(_profile(spark, folder), HOME_NETWORKS, 10)
 
 
 def top_sources_filtered(spark: SparkSession, folder: str) -> DataFrame:
