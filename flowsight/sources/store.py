@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowsight.operators.ordering import first_rows
 from flowsight.schema import FLOW_COLUMNS
 
 
@@ -58,4 +59,4 @@ def scan_logs(spark: SparkSession, path: str, limit: int | None = None) -> DataF
     logs = read_log_table(spark, path)
     if limit is None:
         return logs
-    return logs.orderBy(F.col("ts").asc_nulls_last(), F.col("log_id").asc()).limit(limit)
+    return first_rows(logs, [F.col("ts").asc_nulls_last(), F.col("log_id").asc()], limit).drop("position")

@@ -114,3 +114,18 @@ def test_drilldown_requests(spark):
     assert [p for p, _ in positions] == [1, 2, 3, 4] and positions[-1][1] == D(2025, 3, 3, 8)
     ports = [(r.rank, r.port, r.flows) for r in drilldown.top_ports(flows, requests, "dst_port", 2).where("request_id = 1").orderBy("rank").collect()]
     assert ports == [(1, 53, 1), (2, 80, 1)]
+
+
+def test_first_rows_with_a_middle_level(spark):
+    df = spark.range(0, 3000).select(((F.col("id") * 7919) % 1000).alias("v"), "id").repartition(12)
+    order = [F.col("v").asc(), F.col("id").asc()]
+    want = [(r.v, r.id) for r in df.orderBy(*order).limit(700).collect()]
+    saved = ordering.DIRECT_TOP_ROWS
+    ordering.DIRECT_TOP_ROWS = 100
+    try:
+        got = ordering.first_rows(df, order, 700)
+        assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
+        rows = got.orderBy("position").collect()
+    finally:
+        ordering.DIRECT_TOP_ROWS = saved
+    assert [(r.v, r.id) for r in rows] == want and [r.position for r in rows] == list(range(1, 701))
