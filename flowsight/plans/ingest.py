@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.operators.profile import source_profile
 from flowsight.schema import FLOW_COLUMNS
+from flowsight.sources.versions import time_label, write_version
 from flowsight.streaming.ingest import IngestPaths, ingest_log_files, read_store
 
 
@@ -16,13 +17,14 @@ def refresh_source_profile(
 
     ``history`` holds flows stored before this ingest pipeline existed (for
     example an older flow table); the profile covers them and every ingested
-    flow, nothing de-duplicated. The profile table is replaced as a whole. A
-    rerun after a stop ingests only files no earlier run committed, so no file is
-    appended twice.
+    flow, nothing de-duplicated. The profile table is replaced as a whole by
+    writing a new version of it (see ``flowsight.sources.versions``); readers
+    take the newest. A rerun after a stop ingests only files no earlier run
+    committed, so no file is appended twice.
     """
     ingest_log_files(spark, paths)
     flows = read_store(spark, paths.store)
     if history is not None:
         flows = history.select(*FLOW_COLUMNS).unionByName(flows)
-    source_profile(flows).write.mode("overwrite").parquet(profile_table)
-    return spark.read.parquet(profile_table)
+    path = write_version(source_profile(flows), profile_table, time_label())
+    return spark.read.parquet(path)

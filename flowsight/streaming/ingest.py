@@ -12,9 +12,13 @@ Three outputs, each with its own checkpoint:
   ``log_date`` (the sink's commit log makes appends exactly-once; readers use
   ``spark.read.parquet`` on the folder, which follows that log);
 * the quarantine of rejected lines with file name and line number, written per
-  micro-batch into a ``batch_id`` partition that a replay overwrites;
+  micro-batch as a new version labelled by the batch id; readers take one
+  completed version per batch, so a replayed batch is counted once;
 * optional live aggregates (source profile, top denied sources), kept in Spark's
-  state store and rewritten as a whole table after each micro-batch.
+  state store and written as a new whole-table version after each micro-batch;
+  readers take the newest completed version.
+
+Nothing is overwritten or deleted (see ``flowsight.sources.versions``).
 
 Late lines, however old, are stored like any other; nothing is de-duplicated by
 content.
@@ -33,6 +37,7 @@ from flowsight.operators.profile import profile_aggregates
 from flowsight.operators.ranking import top_rows
 from flowsight.schema import DENY, FLOW_COLUMNS, PROFILE_COLUMNS
 from flowsight.sources.lines import number_lines, parse_lines
+from flowsight.sources.versions import batch_label, read_latest, read_one_per_label, write_version
 
 # Files taken per micro-batch, bounding each batch however many files wait.
 FILES_PER_TRIGGER = 1000
@@ -106,8 +111,8 @@ def _write_quarantine(quarantine: str) -> Callable[[DataFrame, int], None]:
                 .where(F.col("reason").isNotNull())
                 .select("file_name", "line_no", "value", "reason")
             )
-            # A replayed batch overwrites its own partition, so no row is written twice.
-            rejected.write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
+            # A replayed batch writes another version under the same label; readers keep one.
+            write_version(rejected, quarantine, batch_label(batch_id))
         finally:
             batch.unpersist()
 
@@ -138,9 +143,17 @@ def read_store(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*FLOW_COLUMNS)
 
 
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string, reason string"
+
+
 def read_quarantine(spark: SparkSession, quarantine: str) -> DataFrame:
-    """The quarantined lines of every micro-batch."""
-    return spark.read.parquet(quarantine).select("file_name", "line_no", "value", "reason")
+    """The quarantined lines of every micro-batch, each batch once."""
+    return read_one_per_label(spark, quarantine, QUARANTINE_SCHEMA).select("file_name", "line_no", "value", "reason")
+
+
+def read_live_table(spark: SparkSession, table: str) -> DataFrame:
+    """The newest completed version of a live table (profile or top denied sources)."""
+    return read_latest(spark, table)
 
 
 STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -158,9 +171,9 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
 
 
-def _overwrite_table(path: str) -> Callable[[DataFrame, int], None]:
+def _write_table_version(table: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        write_version(batch, table, batch_label(batch_id))
 
     return write
 
@@ -177,7 +190,7 @@ def start_live_profile(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the per-source profile up to date as files arrive and rewrite it to ``table``.
+    """Keep the per-source profile up to date as files arrive, as versions of ``table``.
 
     Distinct port counts keep the set of ports seen per source in the state store
     (at most 65,536 per source and field); plain counts are merged map-side.
@@ -187,7 +200,7 @@ def start_live_profile(
     profile = flows.groupBy("src_ip").agg(*profile_aggregates(distinct="set")).select(*PROFILE_COLUMNS)
     writer = (
         profile.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_table(table))
+        .foreachBatch(_write_table_version(table))
         .option("checkpointLocation", checkpoint)
     )
     return _trigger(writer, available_now, interval).start()
@@ -202,7 +215,7 @@ def start_live_top_denied(
     available_now: bool = True,
     interval: str = "1 minute",
 ) -> StreamingQuery:
-    """Keep the ``n`` most denied sources up to date as files arrive and rewrite them to ``table``."""
+    """Keep the ``n`` most denied sources up to date as files arrive, as versions of ``table``."""
     denies = (
         _parsed_flows_stream(spark, landing)
         .where(F.col("src_ip").isNotNull() & (F.col("action") == DENY))
@@ -211,7 +224,7 @@ def start_live_top_denied(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        top_rows(batch, "denies", n).write.mode("overwrite").parquet(table)
+        write_version(top_rows(batch, "denies", n), table, batch_label(batch_id))
 
     writer = denies.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()

@@ -79,8 +79,8 @@ def test_live_profile_and_top_denied_equal_batch(spark):
         query.stop()
     flows = parse_logs(_as_lines(spark, files))
     want = profile.source_profile(flows)
-    live = spark.read.parquet(f"{run}/profile")
+    live = ingest.read_live_table(spark, f"{run}/profile")
     assert live.exceptAll(want).count() == 0 and want.exceptAll(live).count() == 0
-    top = [tuple(r) for r in spark.read.parquet(f"{run}/top").orderBy("rank").collect()]
+    top = [tuple(r) for r in ingest.read_live_table(spark, f"{run}/top").orderBy("rank").collect()]
     denied = flows.where(F.col("action") == "DENY").groupBy("src_ip").agg(F.count(F.lit(1)).alias("denies"))
     assert top == [tuple(r) for r in ranking.top_rows(denied, "denies", 5).orderBy("rank").collect()]
