@@ -219,9 +219,8 @@ def explorer_search_export(spark: SparkSession, folder: str) -> DataFrame:
     matches = explore.search_matches(flows, searches).select(
         "search_id", "row_cap", "log_id", "ts", "src_ip", "dst_ip", "protocol", "src_port", "dst_port", "rule_id", "action"
     )
+    # The numbering writes the sorted matches once; the exports and counts read them.
     numbered = ordering.number_rows(matches, explore.match_order(), partition_by=["search_id"])
-    numbered.write.parquet(f"{run}/numbered")
-    numbered = spark.read.parquet(f"{run}/numbered")
     returned = numbered.where(F.col("row_cap").isNull() | (F.col("position") <= F.col("row_cap"))).drop("row_cap")
     export.export_csv(returned, f"{run}/csv", partition_by=["search_id"])
     export.export_json(returned, f"{run}/json", partition_by=["search_id"])
