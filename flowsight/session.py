@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_ROOT_CONF = "spark.flowsight.outputDir"
 
@@ -36,13 +36,7 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{output_root(spark)}/flowsight/{job}/{uuid.uuid4().hex}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Give the SparkContext a checkpoint folder when the cluster named none."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{output_root(spark)}/flowsight/_checkpoints")
-
-
-def spread(df, *columns: str):
+def spread(df: DataFrame, *columns: str) -> DataFrame:
     """Spread a DataFrame read as fewer partitions than the cluster has cores.
 
     CPU-heavy per-row work (parsing, matching many searches) on a small input
