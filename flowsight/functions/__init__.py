@@ -8,6 +8,7 @@ from flowsight.functions.addresses import (
     ipv6_key,
     is_ip,
     is_ipv4,
+    is_ipv6,
 )
 from flowsight.functions.numbers import round_half_even
 from flowsight.functions.timestamps import is_iso_time, parse_iso_time
@@ -20,6 +21,7 @@ __all__ = [
     "ipv6_key",
     "is_ip",
     "is_ipv4",
+    "is_ipv6",
     "is_iso_time",
     "parse_iso_time",
     "round_half_even",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.functions.addresses import HOME_NETWORKS, in_networks
+from flowsight.functions.timestamps import parse_iso_time
 from flowsight.schema import ADMIN_PORTS, DRILLDOWN_COLUMNS, EXPLORER_COLUMNS, PORT_CLASSES
 
 
@@ -32,10 +33,15 @@ def project_logs(logs: DataFrame, with_interface: bool = False) -> DataFrame:
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Turn text time and ports into typed values; unreadable values become null."""
+    """Turn text time and ports into typed values; unreadable values become null.
+
+    Time text is read as ISO-8601 in UTC (offsets honoured); ports must be whole
+    32-bit integers.
+    """
     out = df
     if dict(df.dtypes).get("ts") == "string":
-        out = out.withColumn("ts", F.try_to_timestamp(F.col("ts")).cast("timestamp_ntz"))
+        # ISO text, zone-less meaning UTC, to a UTC wall-clock time.
+        out = out.withColumn("ts", parse_iso_time(F.col("ts")))
     for port in ("src_port", "dst_port"):
         if dict(df.dtypes).get(port) == "string":
             out = out.withColumn(port, F.col(port).try_cast("int"))

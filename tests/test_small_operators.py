@@ -58,3 +58,10 @@ def test_option_lists(spark):
     assert addrs == ["9.9.9.9", "10.70.0.2", "10.70.0.10", "2001:db8::1"]
     bounds = listings.time_bounds(flows).first()
     assert (bounds.first_day, bounds.last_day, bounds.days) == (dt.date(2025, 3, 1), dt.date(2025, 3, 3), 3)
+
+
+def test_coerce_types_reads_text(spark):
+    df = spark.createDataFrame([("2025-03-01T10:00:00+01:00", "80", "x"), ("bad", "80.5", "443")], "ts string, src_port string, dst_port string")
+    rows = filters.coerce_types(df).collect()
+    assert rows[0].ts == dt.datetime(2025, 3, 1, 9) and rows[0].src_port == 80 and rows[0].dst_port is None
+    assert rows[1].ts is None and rows[1].src_port is None and rows[1].dst_port == 443
