@@ -79,3 +79,19 @@ def test_distinct_ports_spread_by_port(spark):
 def test_page_rows_keeps_only_the_page(spark):
     df = spark.range(0, 100).select((F.col("id") % 2).alias("g"), "id")
     assert "WindowGroupLimit" in _plan(page_rows(df, [F.col("id")], 3, 5, partition_by=["g"]))
+
+
+def test_bounded_searches_prune_days(spark):
+    import datetime as dt
+
+    logs = _store(spark)
+    searches = spark.createDataFrame(
+        [(1, dt.datetime(2025, 3, 2, 9, 0), dt.datetime(2025, 3, 2, 10, 0), None, None, None, None, None, None, None)],
+        "search_id bigint, start_minute timestamp_ntz, end_minute timestamp_ntz, protocols array<string>, "
+        "actions array<string>, src_ports array<int>, dst_ports array<int>, src_ips array<string>, "
+        "dst_ips array<string>, row_cap int",
+    )
+    matches = explore.search_matches(logs, searches)
+    plan = _plan(matches)
+    assert "log_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert sorted(r.log_id for r in matches.collect()) == [6, 7, 8, 9]
