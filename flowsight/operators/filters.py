@@ -100,6 +100,13 @@ def filter_interface(logs: DataFrame, name: str) -> DataFrame:
     return logs.where(F.col("in_interface") == name)
 
 
+def _ntz(value: object) -> Column:
+    """A zone-less timestamp literal from text or a (naive) datetime."""
+    if isinstance(value, dt.datetime):
+        value = value.isoformat(sep=" ")
+    return F.lit(value).cast("timestamp_ntz")
+
+
 def time_range_condition(start: object = None, end: object = None) -> Column:
     """Non-null time from ``start`` to the whole minute ``end``, both included.
 
@@ -109,11 +116,11 @@ def time_range_condition(start: object = None, end: object = None) -> Column:
     ts = F.col("ts")
     cond = ts.isNotNull()
     if start is not None:
-        lo = F.lit(start).cast("timestamp_ntz")
+        lo = _ntz(start)
         cond = cond & (ts >= lo) & (F.col("log_date") >= F.to_date(lo))
     if end is not None:
-        hi = F.lit(end).cast("timestamp_ntz") + F.expr("INTERVAL 1 MINUTE")
-        cond = cond & (ts < hi) & (F.col("log_date") <= F.to_date(F.lit(end).cast("timestamp_ntz")))
+        hi = _ntz(end) + F.expr("INTERVAL 1 MINUTE")
+        cond = cond & (ts < hi) & (F.col("log_date") <= F.to_date(_ntz(end)))
     return cond
 
 
