@@ -36,7 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from flowsight.operators.profile import profile_aggregates
 from flowsight.operators.ranking import top_rows
 from flowsight.schema import DENY, FLOW_COLUMNS, PROFILE_COLUMNS
-from flowsight.sources.lines import number_lines, parse_lines
+from flowsight.sources.lines import line_pattern, number_lines, parse_lines
 from flowsight.sources.versions import batch_label, read_latest, read_one_per_label, write_version
 
 # Files taken per micro-batch, bounding each batch however many files wait.
@@ -106,8 +106,10 @@ def _write_quarantine(quarantine: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
+            # Every line is counted for numbering, but only failing lines are numbered.
+            failing = ~F.coalesce(F.col("value").rlike(line_pattern()), F.lit(False))
             rejected = (
-                parse_lines(number_lines(batch))
+                parse_lines(number_lines(batch, only=failing))
                 .where(F.col("reason").isNotNull())
                 .select("file_name", "line_no", "value", "reason")
             )
