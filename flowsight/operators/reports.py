@@ -143,3 +143,20 @@ def daily_top_denied(logs: DataFrame, n: int = 5) -> DataFrame:
     window = Window.partitionBy("day").orderBy(F.col("denies").desc(), F.col("src_ip").asc())
     ranked = counts.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= n)
     return ranked.select("day", F.col("rank").cast("int"), "src_ip", "denies")
+
+
+def interface_daily_traffic(logs: DataFrame) -> DataFrame:
+    """Per inbound interface (exact text) and UTC day: flows, permitted and denied flows.
+
+    Rows without an interface or a time are left out. One aggregation with
+    map-side partial counts; the result has one row per interface and day.
+    """
+    return (
+        logs.where(F.col("in_interface").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("in_interface", F.to_date("ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("flows"),
+            F.count_if(F.col("action") == PERMIT).alias("permits"),
+            F.count_if(F.col("action") == DENY).alias("denies"),
+        )
+    )

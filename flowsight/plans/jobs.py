@@ -361,6 +361,11 @@ def daily_top_denied_sources(spark: SparkSession, folder: str) -> DataFrame:
     return reports.daily_top_denied(_flows(spark, folder))
 
 
+def interface_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inbound interface and UTC day: flows, permits and denies."""
+    return reports.interface_daily_traffic(_flows(spark, folder))
+
+
 def flows_on_interface(spark: SparkSession, folder: str) -> DataFrame:
     """Flows that entered on interface eth1."""
     return filters.filter_interface(_flows(spark, folder), "eth1")
