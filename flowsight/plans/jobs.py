@@ -172,6 +172,11 @@ def source_top_src_ports(spark: SparkSession, folder: str) -> DataFrame:
     return drilldown.top_ports(_flows(spark, folder), _requests(spark, folder), "src_port", 5)
 
 
+def source_port_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per request: flows to well-known, registered and dynamic ports inside its window."""
+    return drilldown.port_class_mix(_flows(spark, folder), _requests(spark, folder))
+
+
 def dashboard_source_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Drill-down entry point: totals and windows per request, daily series and window exports written."""
     flows = _flows(spark, folder)
