@@ -160,3 +160,16 @@ def interface_daily_traffic(logs: DataFrame) -> DataFrame:
             F.count_if(F.col("action") == DENY).alias("denies"),
         )
     )
+
+
+def hourly_denies(logs: DataFrame) -> DataFrame:
+    """Denied flows per source and UTC hour (hours without denies are absent).
+
+    The daily series at a finer grain, to see bursts. One aggregation keyed by
+    (source, hour); partial counts keep a busy source to one row per task and hour.
+    """
+    return (
+        logs.where((F.col("action") == DENY) & F.col("src_ip").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("src_ip", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"))
+        .agg(F.count(F.lit(1)).alias("denies"))
+    )

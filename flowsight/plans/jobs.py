@@ -371,6 +371,11 @@ def interface_daily_traffic(spark: SparkSession, folder: str) -> DataFrame:
     return reports.interface_daily_traffic(_flows(spark, folder))
 
 
+def source_hourly_denies(spark: SparkSession, folder: str) -> DataFrame:
+    """Denied flows per source and UTC hour."""
+    return reports.hourly_denies(_flows(spark, folder))
+
+
 def flows_on_interface(spark: SparkSession, folder: str) -> DataFrame:
     """Flows that entered on interface eth1."""
     return filters.filter_interface(_flows(spark, folder), "eth1")
