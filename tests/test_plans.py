@@ -3,11 +3,12 @@ partitions pruned, top-k without a global sort, group limits before shuffles."""
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
 
-from flowsight.operators import explore, filters, profile, ranking, reports
+from flowsight.operators import drilldown, explore, filters, profile, ranking, reports
 from flowsight.operators.ordering import page_rows
 from flowsight.plans.dashboard import dashboard_boards
 from flowsight.sources.lines import parse_lines
@@ -82,8 +83,6 @@ def test_page_rows_keeps_only_the_page(spark):
 
 
 def test_bounded_searches_prune_days(spark):
-    import datetime as dt
-
     logs = _store(spark)
     searches = spark.createDataFrame(
         [(1, dt.datetime(2025, 3, 2, 9, 0), dt.datetime(2025, 3, 2, 10, 0), None, None, None, None, None, None, None)],
@@ -95,3 +94,21 @@ def test_bounded_searches_prune_days(spark):
     plan = _plan(matches)
     assert "log_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r.log_id for r in matches.collect()) == [6, 7, 8, 9]
+
+
+def test_drilldown_filters_flows_by_broadcast_and_explorer_broadcasts_searches(spark):
+    logs = _store(spark)
+    requests = spark.createDataFrame(
+        [(1, "10.70.0.2", None, None, dt.datetime(2025, 4, 1))],
+        "request_id bigint, src_ip string, first_day date, last_day date, requested_at timestamp_ntz",
+    )
+    plan = _plan(drilldown.daily_activity(logs, requests))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    searches = spark.createDataFrame(
+        [(1, None, None, ["TCP"], None, None, None, None, None, None)],
+        "search_id bigint, start_minute timestamp_ntz, end_minute timestamp_ntz, protocols array<string>, "
+        "actions array<string>, src_ports array<int>, dst_ports array<int>, src_ips array<string>, "
+        "dst_ips array<string>, row_cap int",
+    )
+    plan = _plan(explore.search_matches(logs, searches))
+    assert "BroadcastNestedLoopJoin BuildRight" in plan
