@@ -19,12 +19,14 @@ from flowsight.schema import ADMIN_PORTS, DRILLDOWN_COLUMNS, EXPLORER_COLUMNS, P
 
 
 def _values(selection: object) -> list | None:
+    """A selection as a list of values, or None when it restricts nothing."""
     if selection is None:
         return None
     if isinstance(selection, (str, int)):
         return [selection]
-    values = list(selection)  # type: ignore[arg-type]
-    return values or None
+    if isinstance(selection, Iterable):
+        return list(selection) or None
+    raise TypeError(f"a selection is a value or a list of values, not {type(selection).__name__}")
 
 
 def project_logs(logs: DataFrame, with_interface: bool = False) -> DataFrame:
