@@ -173,3 +173,23 @@ def hourly_denies(logs: DataFrame) -> DataFrame:
         .groupBy("src_ip", F.date_trunc("hour", F.col("ts")).cast("timestamp_ntz").alias("hour"))
         .agg(F.count(F.lit(1)).alias("denies"))
     )
+
+
+def new_sources_per_day(logs: DataFrame) -> DataFrame:
+    """Each source on the UTC day it was first seen, with that day's flows and denies.
+
+    Counting per (source, day) first bounds each source by its number of days;
+    the first day is picked with a ``row_number() = 1`` filter that Spark applies
+    in each task before the window's shuffle.
+    """
+    per_day = (
+        logs.where(F.col("src_ip").isNotNull() & F.col("ts").isNotNull())
+        .groupBy("src_ip", F.to_date("ts").alias("day"))
+        .agg(F.count(F.lit(1)).alias("flows"), F.count_if(F.col("action") == DENY).alias("denies"))
+    )
+    first = Window.partitionBy("src_ip").orderBy(F.col("day").asc())
+    return (
+        per_day.withColumn("_n", F.row_number().over(first))
+        .where(F.col("_n") == 1)
+        .select("day", "src_ip", "flows", "denies")
+    )

@@ -376,6 +376,11 @@ def source_hourly_denies(spark: SparkSession, folder: str) -> DataFrame:
     return reports.hourly_denies(_flows(spark, folder))
 
 
+def new_sources_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources on the UTC day they were first seen, with that day's flows and denies."""
+    return reports.new_sources_per_day(_flows(spark, folder))
+
+
 def flows_on_interface(spark: SparkSession, folder: str) -> DataFrame:
     """Flows that entered on interface eth1."""
     return filters.filter_interface(_flows(spark, folder), "eth1")
