@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,20 +17,23 @@ def ensure_utc(spark: SparkSession) -> None:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Shared folder for job outputs.
+    """Shared folder for job outputs and intermediate tables.
 
     Uses ``spark.flowsight.outputDir`` when set, else the cluster's checkpoint folder
-    (``spark.checkpoint.dir`` or the one set on the SparkContext), else the SQL
-    warehouse folder. All three are locations every executor can reach.
+    (``spark.checkpoint.dir`` or the one set on the SparkContext). In local mode, where
+    driver and executors share one disk, a new temporary folder serves when none is set;
+    on a cluster a shared folder must be named.
     """
     for key in (OUTPUT_ROOT_CONF, "spark.checkpoint.dir"):
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
-    ctx_dir = spark.sparkContext.getCheckpointDir()
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not re.match(r"local(\[|$)", context.master):
+            raise ValueError(f"name a shared folder in spark.checkpoint.dir or {OUTPUT_ROOT_CONF}")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="flowsight-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
