@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import bpe, html_text, simhash, suffix_dedup, toxicity
+from flowsight.llm import bpe, decontaminate, html_text, simhash, suffix_dedup, toxicity
 from flowsight.llm.tables import read_table
 
 
@@ -65,3 +65,16 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The article text of every web page."""
     pages = html_text.main_text(read_table(spark, folder, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document is benchmark text, and of which items."""
+    found = decontaminate.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -10,8 +10,9 @@ Snippets with the same hash meet in one task. It sorts their suffixes, takes the
 prefix lengths of neighbours and scans them with a stack: each interval of the common-prefix
 tree is a repeated string, maximal if its occurrences have different bytes before them, and
 gives a group of all its occurrences. A hash that very many snippets share (a passage in
-a large part of all documents) is not gathered: its strings are spread by their own hash and
-the first of each is found by aggregation.
+a large part of all documents) is not gathered: equal snippets are merged by aggregation, each
+other one is compared with the earliest, which holds the common passage, and the few strings
+that this leaves are spread by their own hash.
 """
 
 from __future__ import annotations
@@ -180,7 +181,7 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
     again = runs.groupBy("hash").count().where("count > 1").select("hash", (F.col("count") > CROWD).alias("crowded"))
     wanted = runs.join(again, "hash").groupBy("key").agg(F.collect_set(F.when(~F.col("crowded"), F.col("hash"))).alias("few"), F.collect_set(F.when(F.col("crowded"), F.col("hash"))).alias("many"))
 
-    @F.pandas_udf("array<struct<hash long, start int, snippet binary>>")
+    @F.pandas_udf("array<struct<hash long, start long, snippet binary, crowded boolean>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, few, many in batches:
             out = []
@@ -188,25 +189,50 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
                 raw = _raw(text)
                 hashes, starts, ends = snippets(raw, length)
                 hashes, data = hashes.view(np.int64), raw.tobytes()
-                taken = np.flatnonzero(np.isin(hashes, some))
-                rows = [(h, a, data[a : b + length - 1]) for h, a, b in zip(hashes[taken].tolist(), starts[taken].tolist(), ends[taken].tolist())]
-                if len(crowd):
-                    strings = _hash(raw, length).view(np.int64)
-                    for i in np.flatnonzero(np.isin(hashes, crowd)).tolist():
-                        rows += [(h, a, None) for a, h in enumerate(strings[starts[i] : ends[i]].tolist(), int(starts[i]))]
-                out.append(rows)
+                crowded = np.isin(hashes, crowd)
+                taken = np.flatnonzero(crowded | np.isin(hashes, some))
+                out.append([(h, a, data[a : b + length - 1], c) for h, a, b, c in zip(*(x[taken].tolist() for x in (hashes, starts, ends, crowded)))])
             yield pd.Series(out)
 
     pieces = keyed.join(wanted, "key").select("key", F.explode(cut("text", "few", "many")).alias("p")).select("key", "p.*")
     pieces = stored(pieces, "repeated_snippets")
-    tasks = max(1, -(-pieces.where("snippet is not null").count() // TASK_SNIPPETS))
-    gathered = pieces.where("snippet is not null").groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf.drop(columns="task", errors="ignore"), length), "key long, start long, end long")
-    spread = pieces.where("snippet is null").select("hash", "key", F.col("start").cast("long").alias("start"))
-    lowest = spread.groupBy("hash").agg(F.min("key").alias("low"))
-    top = spread.join(lowest, "hash")
-    within = top.where("key = low").groupBy("hash").agg(F.min("start").alias("at"))
-    later = top.where("key > low").select("key", "start").union(top.where("key = low").join(within, "hash").where("start > at").select("key", "start"))
-    return gathered.union(later.select("key", "start", F.col("start") + length))
+    few = pieces.where("not crowded").drop("crowded")
+    tasks = max(1, -(-few.count() // TASK_SNIPPETS))
+    gathered = few.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf, length), "key long, start long, end long")
+    return gathered.union(_crowded_spans(pieces.where("crowded").drop("crowded"), length))
+
+
+def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
+    """Spans to remove in snippets (hash, key, start, snippet) of which very many share a hash."""
+    place = F.struct("key", "start")
+    pieces = pieces.withColumn("content", F.xxhash64("snippet", "hash"))
+    merged = pieces.join(pieces.groupBy("content").agg(F.min(place).alias("first")), "content")
+    copies = merged.where(place != F.col("first")).select("key", "start", F.col("start") + F.length("snippet"))
+    single = stored(merged.where(place == F.col("first")).select("hash", "key", "start", "snippet"), "distinct_snippets")
+    earliest = single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot"))
+
+    @F.pandas_udf("spans array<int>, rest array<struct<at int, string long>>")
+    def compare(text: pd.Series, pilot: pd.Series, own: pd.Series) -> pd.DataFrame:
+        spans, rest = [], []
+        for here, there, same in zip(text, pilot, own):
+            known = {there[i : i + length]: i for i in range(len(there) - length, -1, -1)}
+            at = np.array([known.get(here[i : i + length], len(there)) for i in range(len(here) - length + 1)])
+            again = at < (np.arange(len(at)) if same else len(there))
+            spans.append(np.flatnonzero(again).tolist())
+            hashes = _hash(np.frombuffer(here, np.uint8), length).view(np.int64)
+            rest.append([] if same else [(i, int(hashes[i])) for i in np.flatnonzero(~again).tolist()])
+        return pd.DataFrame({"spans": spans, "rest": rest})
+
+    own = (F.col("key") == F.col("pilot.key")) & (F.col("start") == F.col("pilot.start"))
+    compared = stored(single.join(earliest, "hash").select("key", "start", F.explode(F.array(compare("snippet", "pilot.snippet", own))).alias("c")).select("key", "start", "c.*"), "compared_snippets")
+    # Neighbouring strings become one span: from each that follows no other to the next that no other follows.
+    at = F.col("spans")
+    opening, closing = F.array_except(at, F.transform(at, lambda i: i + 1)), F.array_except(at, F.transform(at, lambda i: i - 1))
+    passages = compared.select("key", "start", F.explode(F.arrays_zip(opening.alias("a"), closing.alias("b"))).alias("s")).select("key", F.col("start") + F.col("s.a"), F.col("start") + F.col("s.b") + length)
+    strings = compared.select("key", "start", F.explode("rest").alias("r")).select("key", (F.col("start") + F.col("r.at")).alias("start"), "r.string")
+    again = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = strings.join(again, "string").where(place != F.col("first")).select("key", "start", F.col("start") + length)
+    return copies.union(passages).union(later)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
@@ -243,3 +269,14 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     joined = docs.select(*(F.col(f"`{c}`") for c in own)).join(spans, F.col(f"`{key}`").cast("long") == F.col("_span_key"), "left")
     result = F.explode(F.array(cut(F.col(text), "_starts", "_ends"))).alias("_cut")
     return joined.select(*(F.col(f"`{c}`") for c in own), result).select(*(F.col(f"`{c}`") for c in own), "_cut.kept", "_cut.removed")
+
+
+def drop_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text``; a character cut in two goes whole."""
+
+    @F.pandas_udf("string")
+    def decoded(batch: pd.Series) -> pd.Series:
+        return batch.map(lambda raw: raw.decode("utf-8", "ignore"))
+
+    cleaned = without_repeats(docs, key, text, length)
+    return cleaned.select(*(decoded("kept").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns))
