@@ -21,6 +21,8 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowsight.llm.tables import slices
+
 # How the tokenizer cuts text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LEAF_CHARS = 16_384
@@ -94,7 +96,7 @@ def with_tokens(df: DataFrame, tokenizer: str, text: str = "text", leaf_chars: i
     @F.pandas_udf("token_ids array<int>, decoded string")
     def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(rules.value, leaf_chars)
-        for texts in batches:
+        for texts in slices(batches):
             ids = [encoder.encode(t or "") for t in texts]
             yield pd.DataFrame({"token_ids": ids, "decoded": [encoder.decode(i) for i in ids]})
 

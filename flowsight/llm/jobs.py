@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import bpe, decontaminate, html_text, simhash, suffix_dedup, toxicity
+from flowsight.llm import bpe, decontaminate, html_text, simhash, suffix_dedup, toxicity, vector_search
 from flowsight.llm.tables import read_table
 
 
@@ -78,3 +78,10 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest inner products of every twentieth embedding with all others, in steps of 1/64."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
+    rows = read_table(spark, folder, "embeddings").where(vector_search.usable(F.col("embedding"))).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return vector_search.top_inner_products(rows, rows.where("id % 20 = 0"))

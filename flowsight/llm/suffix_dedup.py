@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import stored
+from flowsight.llm.tables import slices, stored
 
 PIECE = 24
 CROWD = 1000  # snippets of one hash that a task gathers at most
@@ -183,7 +183,7 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
 
     @F.pandas_udf("array<struct<hash long, start long, snippet binary, crowded boolean>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for texts, few, many in batches:
+        for texts, few, many in slices(batches):
             out = []
             for text, some, crowd in zip(texts, few, many):
                 raw = _raw(text)
@@ -248,7 +248,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     @F.pandas_udf("kept binary, removed array<struct<start long, end long>>")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for texts, starts, ends in batches:
+        for texts, starts, ends in slices(batches):
             kept, removed = [], []
             for text, a, b in zip(texts, starts, ends):
                 raw = _raw(text)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from flowsight.session import new_run_dir
@@ -25,3 +28,12 @@ def free_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def slices(batches: Iterator, rows: int = 500) -> Iterator:
+    """The batches of a Pandas function cut into smaller ones, so that long texts and what is
+    made from them do not pile up in memory. A batch is a Series or a tuple of them."""
+    for batch in batches:
+        first = batch if isinstance(batch, pd.Series) else batch[0]
+        for at in range(0, len(first), rows):
+            yield batch.iloc[at : at + rows] if first is batch else tuple(part.iloc[at : at + rows] for part in batch)
