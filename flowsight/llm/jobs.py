@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import bpe, decontaminate, html_text, simhash, suffix_dedup, toxicity, vector_search
+from flowsight.llm import bpe, decontaminate, html_text, passage_dedup, simhash, suffix_dedup, toxicity, vector_search
 from flowsight.llm.tables import read_table
 
 
@@ -85,3 +85,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("long"))
     rows = read_table(spark, folder, "embeddings").where(vector_search.usable(F.col("embedding"))).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return vector_search.top_inner_products(rows, rows.where("id % 20 = 0"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document without the 13-word passages that earlier documents have."""
+    left = passage_dedup.without_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

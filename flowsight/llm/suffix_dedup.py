@@ -48,24 +48,28 @@ def _hash(raw: np.ndarray, wanted: int) -> np.ndarray:
     return total ^ (total >> np.uint64(32))
 
 
-def snippets(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first string, end of strings) of the runs of strings filed under one hash."""
-    if len(raw) < length:
+def runs_of_lowest(pieces: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first, end) of the runs of windows, ``window`` pieces each, with the same lowest hash."""
+    if len(pieces) < window:
         return np.zeros(0, np.uint64), np.zeros(0, int), np.zeros(0, int)
-    low, reach, window = _hash(raw, PIECE), 1, length - PIECE + 1
+    low, reach = pieces, 1
     while 2 * reach <= window:
         low = np.minimum(low[:-reach], low[reach:])
         reach *= 2
-    low = np.minimum(low[: len(raw) - length + 1], low[window - reach :])
+    low = np.minimum(low[: len(pieces) - window + 1], low[window - reach :])
     starts = np.flatnonzero(np.concatenate([[True], low[1:] != low[:-1]]))
     ends = np.append(starts[1:], len(low))
     if (ends - starts).max() > window:  # repetitive text: cut long runs
-        cuts = [np.arange(a, b, window) for a, b in zip(starts, ends)]
-        starts = np.concatenate(cuts)
+        starts = np.concatenate([np.arange(a, b, window) for a, b in zip(starts, ends)])
         ends = np.append(starts[1:], len(low))
     return low[starts], starts, ends
 
 
+def snippets(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first string, end of strings) of the runs of strings filed under one hash."""
+    return runs_of_lowest(_hash(raw, PIECE), length - PIECE + 1)
+
+
 def _filing(raw: np.ndarray, length: int) -> np.ndarray:
     """Hashes of a text's snippets; that of a snippet which may repeat itself stands twice."""
     hashes, starts, ends = snippets(raw, length)
