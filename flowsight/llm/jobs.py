@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import bpe, decontaminate, html_text, passage_dedup, simhash, suffix_dedup, toxicity, vector_search
+from flowsight.llm import bpe, decontaminate, html_text, passage_dedup, quality, simhash, suffix_dedup, toxicity, vector_search
 from flowsight.llm.tables import read_table
 
 
@@ -91,3 +91,12 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of every document without the 13-word passages that earlier documents have."""
     left = passage_dedup.without_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, from a model that never saw the labels of the held-out fifth."""
+    docs = read_table(spark, folder, "documents")
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out(5, 0))
+    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = quality.score(docs.select("doc_id", "text"), model)
+    return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
