@@ -10,9 +10,9 @@ Snippets with the same hash meet in one task. It sorts their suffixes, takes the
 prefix lengths of neighbours and scans them with a stack: each interval of the common-prefix
 tree is a repeated string, maximal if its occurrences have different bytes before them, and
 gives a group of all its occurrences. A hash that very many snippets share (a passage in
-a large part of all documents) is not gathered: equal snippets are merged by aggregation, each
-other one is compared with the earliest, which holds the common passage, and the few strings
-that this leaves are spread by their own hash.
+a large part of all documents) is not gathered: equal snippets are merged by aggregation first. If
+still more are left than a task can hold, each is compared with the earliest, which holds the
+common passage, and the strings that this leaves are spread by their own hash.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from flowsight.llm.tables import slices, stored
 
 PIECE = 24
-CROWD = 1000  # snippets of one hash that a task gathers at most
+CROWD = 1000  # from so many snippets of one hash on, equal ones are merged before they are gathered
+GATHERED = 10_000  # different snippets of one hash that a task holds at most
 TASK_SNIPPETS = 20_000
 
 
@@ -200,19 +201,26 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
 
     pieces = keyed.join(wanted, "key").select("key", F.explode(cut("text", "few", "many")).alias("p")).select("key", "p.*")
     pieces = stored(pieces, "repeated_snippets")
-    few = pieces.where("not crowded").drop("crowded")
+    copies, single = merge_copies(pieces.where("crowded").drop("crowded"))
+    few = pieces.where("not crowded").drop("crowded").unionByName(single.where(f"n <= {GATHERED}").drop("n"))
     tasks = max(1, -(-few.count() // TASK_SNIPPETS))
     gathered = few.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf, length), "key long, start long, end long")
-    return gathered.union(_crowded_spans(pieces.where("crowded").drop("crowded"), length))
+    return gathered.union(copies.select("key", "start", F.col("start") + F.length("snippet"))).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), length))
 
 
-def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
-    """Spans to remove in snippets (hash, key, start, snippet) of which very many share a hash."""
+def merge_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Snippets (hash, key, start, snippet) that an earlier one equals, and the others with ``n``, how many of those share their hash."""
     place = F.struct("key", "start")
     pieces = pieces.withColumn("content", F.xxhash64("snippet", "hash"))
     merged = pieces.join(pieces.groupBy("content").agg(F.min(place).alias("first")), "content")
-    copies = merged.where(place != F.col("first")).select("key", "start", F.col("start") + F.length("snippet"))
-    single = stored(merged.where(place == F.col("first")).select("hash", "key", "start", "snippet"), "distinct_snippets")
+    single = merged.where(place == F.col("first")).select("hash", "key", "start", "snippet")
+    single = stored(single, "distinct_snippets")
+    return merged.where(place != F.col("first")), single.join(single.groupBy("hash").agg(F.count("*").alias("n")), "hash")
+
+
+def _crowded_spans(single: DataFrame, length: int) -> DataFrame:
+    """Spans to remove in different snippets (hash, key, start, snippet), too many of a hash for one task."""
+    place = F.struct("key", "start")
     earliest = single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot"))
 
     @F.pandas_udf("spans array<int>, rest array<struct<at int, string long>>")
@@ -236,7 +244,7 @@ def _crowded_spans(pieces: DataFrame, length: int) -> DataFrame:
     strings = compared.select("key", "start", F.explode("rest").alias("r")).select("key", (F.col("start") + F.col("r.at")).alias("start"), "r.string")
     again = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
     later = strings.join(again, "string").where(place != F.col("first")).select("key", "start", F.col("start") + length)
-    return copies.union(passages).union(later)
+    return passages.union(later)
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
