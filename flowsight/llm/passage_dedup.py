@@ -24,7 +24,8 @@ from flowsight.llm.suffix_dedup import runs_of_lowest
 from flowsight.llm.tables import slices, stored
 
 PIECE_WORDS = 4
-CROWD = 1000  # snippets of one hash that a task gathers at most
+CROWD = 1000  # from so many snippets of one hash on, equal ones are merged before they are gathered
+GATHERED = 10_000  # different snippets of one hash that a task holds at most
 TASK_SNIPPETS = 50_000
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 2**64)
@@ -94,12 +95,16 @@ def _task_spans(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["key", "start", "end"]).astype("int64")
 
 
-def _crowded_spans(pieces: DataFrame, window: int) -> DataFrame:
-    """Word spans to remove in snippets (hash, key, start, snippet) of which very many share a hash."""
+def merge_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Snippets (hash, key, start, snippet) that an earlier document has too, and the others with ``n``, how many of those share their hash."""
     pieces = pieces.withColumn("content", F.xxhash64("snippet", "hash"))
     merged = pieces.join(pieces.groupBy("content").agg(F.min("key").alias("low")), "content")
-    copies = merged.where("key > low").select("key", "start", F.col("start") + F.size(F.split(F.col("snippet").cast("string"), " ")))
     single = stored(merged.where("key = low").select("hash", "key", "start", "snippet"), "distinct_passages")
+    return merged.where("key > low"), single.join(single.groupBy("hash").agg(F.count("*").alias("n")), "hash")
+
+
+def _crowded_spans(single: DataFrame, window: int) -> DataFrame:
+    """Word spans to remove in different snippets (hash, key, start, snippet), too many of a hash for one task."""
     earliest = single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot"))
 
     @F.pandas_udf("array<struct<at int, string binary>>")
@@ -119,7 +124,7 @@ def _crowded_spans(pieces: DataFrame, window: int) -> DataFrame:
     strings = stored(others.select("key", "start", F.explode(compare("snippet", "pilot.snippet", F.col("key") == F.col("pilot.key"))).alias("w")).select("key", (F.col("start") + F.col("w.at")).alias("start"), F.xxhash64("w.string").alias("string"), F.col("w.string").isNull().alias("known")), "compared_passages")
     again = strings.where("not known").groupBy("string").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
     later = strings.where("not known").join(again, "string").where("key > low")
-    return copies.union(strings.where("known").select("key", "start", F.col("start") + window)).union(later.select("key", "start", F.col("start") + window))
+    return strings.where("known").select("key", "start", F.col("start") + window).union(later.select("key", "start", F.col("start") + window))
 
 
 def repeated_passages(keyed: DataFrame, window: int) -> DataFrame:
@@ -149,10 +154,12 @@ def repeated_passages(keyed: DataFrame, window: int) -> DataFrame:
 
     pieces = keyed.join(wanted, "key").select("key", F.explode(cut("text", "few", "many")).alias("p")).select("key", "p.*")
     pieces = stored(pieces, "repeated_passages")
-    few = pieces.where("not crowded").drop("crowded")
+    copies, single = merge_copies(pieces.where("crowded").drop("crowded"))
+    few = pieces.where("not crowded").drop("crowded").unionByName(single.where(f"n <= {GATHERED}").drop("n"))
     tasks = max(1, -(-few.count() // TASK_SNIPPETS))
     gathered = few.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf, window), "key long, start long, end long")
-    return gathered.union(_crowded_spans(pieces.where("crowded").drop("crowded"), window))
+    ends = F.col("start") + F.size(F.split(F.col("snippet").cast("string"), " "))
+    return gathered.union(copies.select("key", "start", ends)).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), window))
 
 
 def without_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
