@@ -81,13 +81,14 @@ def _pair(flows: DataFrame, searches: DataFrame, condition: Column) -> DataFrame
         F.count_if(F.col("end_minute").isNull()).alias("open_hi"),
     ).first()
     # No flow outside the union of the search windows can match: bounding the
-    # flows by it (on log_date too) prunes day partitions before the join.
+    # flows by it (on log_date too) prunes day partitions before the join. A flow
+    # whose day is missing is judged by its time alone.
     if stats.n and not stats.open_lo:
         lo = F.lit(stats.lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        flows = flows.where((F.col("ts") >= lo) & (F.col("log_date") >= F.to_date(lo)))
+        flows = flows.where((F.col("ts") >= lo) & (F.col("log_date").isNull() | (F.col("log_date") >= F.to_date(lo))))
     if stats.n and not stats.open_hi:
         hi = F.lit(stats.hi.isoformat(sep=" ")).cast("timestamp_ntz")
-        flows = flows.where((F.col("ts") < hi + F.expr("INTERVAL 1 MINUTE")) & (F.col("log_date") <= F.to_date(hi)))
+        flows = flows.where((F.col("ts") < hi + F.expr("INTERVAL 1 MINUTE")) & (F.col("log_date").isNull() | (F.col("log_date") <= F.to_date(hi))))
     flows = spread(flows, "log_id")
     n = stats.n
     batches = max(1, math.ceil(n / SEARCHES_PER_BROADCAST))

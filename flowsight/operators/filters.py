@@ -113,16 +113,16 @@ def time_range_condition(start: object = None, end: object = None) -> Column:
     """Non-null time from ``start`` to the whole minute ``end``, both included.
 
     The bounds also restrict ``log_date``, which prunes day partitions; a bound on
-    the time alone would not.
+    the time alone would not. A flow without ``log_date`` is judged by its time.
     """
-    ts = F.col("ts")
+    ts, no_day = F.col("ts"), F.col("log_date").isNull()
     cond = ts.isNotNull()
     if start is not None:
         lo = _ntz(start)
-        cond = cond & (ts >= lo) & (F.col("log_date") >= F.to_date(lo))
+        cond = cond & (ts >= lo) & (no_day | (F.col("log_date") >= F.to_date(lo)))
     if end is not None:
         hi = _ntz(end) + F.expr("INTERVAL 1 MINUTE")
-        cond = cond & (ts < hi) & (F.col("log_date") <= F.to_date(_ntz(end)))
+        cond = cond & (ts < hi) & (no_day | (F.col("log_date") <= F.to_date(_ntz(end))))
     return cond
 
 
@@ -132,8 +132,9 @@ def filter_time_range(logs: DataFrame, start: object = None, end: object = None)
 
 
 def filter_date_range(logs: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
-    """Flows whose UTC day lies between two dates, both included."""
-    return logs.where(F.col("log_date").between(F.lit(first).cast("date"), F.lit(last).cast("date")))
+    """Flows whose UTC day lies between two dates, both included; a missing day is that of the time."""
+    within = lambda day: day.between(F.lit(first).cast("date"), F.lit(last).cast("date"))
+    return logs.where(within(F.col("log_date")) | (F.col("log_date").isNull() & within(F.to_date("ts"))))
 
 
 def filter_port_class(logs: DataFrame, port_class: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.operators.ordering import first_rows
-from flowsight.schema import FLOW_COLUMNS
+from flowsight.schema import FLOW_COLUMNS, FLOW_SCHEMA
 
 
 def table_path(folder: str, name: str) -> str:
@@ -42,7 +42,7 @@ def read_log_table(
     last_day: dt.date | str | None = None,
 ) -> DataFrame:
     """Read a day-partitioned flow table; day bounds prune whole partitions."""
-    logs = spark.read.parquet(path)
+    logs = spark.read.schema(FLOW_SCHEMA).parquet(path)
     if first_day is not None:
         logs = logs.where(F.col("log_date") >= F.lit(first_day).cast("date"))
     if last_day is not None:

@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from flowsight.operators.profile import profile_aggregates
 from flowsight.operators.ranking import top_rows
-from flowsight.schema import DENY, FLOW_COLUMNS, PROFILE_COLUMNS
+from flowsight.schema import DENY, FLOW_COLUMNS, FLOW_SCHEMA, PROFILE_COLUMNS
 from flowsight.sources.lines import line_pattern, number_lines, parse_lines
 from flowsight.sources.versions import batch_label, read_latest, read_one_per_label, write_version
 
@@ -142,7 +142,7 @@ def ingest_log_files(spark: SparkSession, paths: IngestPaths) -> None:
 
 def read_store(spark: SparkSession, store: str) -> DataFrame:
     """The ingested flows (only files committed by the sink are visible)."""
-    return spark.read.parquet(store).select(*FLOW_COLUMNS)
+    return spark.read.schema(FLOW_SCHEMA).parquet(store).select(*FLOW_COLUMNS)
 
 
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string, reason string"

@@ -50,3 +50,30 @@ def test_store_appends_without_dedup_and_prunes(spark):
     plan = day._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "log_date" in plan
     assert back.where(F.col("log_date").isNull()).count() == 4
+
+
+def test_csv_keeps_text_as_it_is(spark, tmp_path):
+    values = [" 10.70.0.1", "10.70.0.1 ", "", None, 'a "quoted" one', "back\\slash", "two\nlines", "a,b", '"', "\\"]
+    rows = spark.createDataFrame(list(enumerate(values)), "id int, value string")
+    export.export_csv(rows, f"{tmp_path}/csv")
+    back = export.read_csv_export(spark, f"{tmp_path}/csv", ["id", "value"])
+    assert {int(r.id): r.value for r in back.collect()} == dict(enumerate(values))
+
+
+def test_an_empty_log_is_stored_and_read(spark, tmp_path):
+    from flowsight.schema import FLOW_SCHEMA
+    from flowsight.sources import store
+
+    store.write_log_table(spark.createDataFrame([], FLOW_SCHEMA), f"{tmp_path}/flows")
+    assert store.read_log_table(spark, f"{tmp_path}/flows").count() == 0
+
+
+def test_time_filters_keep_flows_without_a_day(spark):
+    import datetime as dt
+
+    from flowsight.operators.filters import filter_date_range, filter_time_range
+
+    flows = spark.sql("SELECT TIMESTAMP_NTZ'2025-03-02 10:00:00' AS ts, CAST(NULL AS DATE) AS log_date")
+    assert filter_time_range(flows, "2025-03-02 09:00:00", "2025-03-02 10:00:00").count() == 1
+    assert filter_date_range(flows, dt.date(2025, 3, 2), dt.date(2025, 3, 2)).count() == 1
+    assert filter_date_range(flows, dt.date(2025, 3, 3), dt.date(2025, 3, 3)).count() == 0
