@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from flowsight.functions.addresses import HOME_NETWORKS
 from flowsight.operators import drilldown, explore, filters, ordering, ranking, reports
-from flowsight.operators import anomaly, listings
+from flowsight.operators import anomaly, listings, scans
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
-from flowsight.schema import FLOW_COLUMNS
+from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS
 from flowsight.session import ensure_utc, new_run_dir, spread
 from flowsight.sources import export
 from flowsight.sources.lines import parse_lines, rejected_lines as rejected
@@ -429,3 +429,22 @@ def cluster_count_sweep(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "cluster_count_sweep")
     stored = store_profile(spark, _flows(spark, folder), f"{run}/profile")
     return anomaly.cluster_count_sweep(anomaly.scale_features(anomaly.source_features(stored)))
+
+
+def source_destination_fanout(spark: SparkSession, folder: str) -> DataFrame:
+    """Destination addresses and ports that each source touched per UTC day."""
+    return scans.source_destination_fanout(_flows(spark, folder))
+
+
+def suspected_scanners(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources that behave like scanners, stored as a table and read back."""
+    path = new_run_dir(spark, "suspected_scanners")
+    scans.suspected_scanners(_flows(spark, folder)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def interface_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Each saved search's matches that entered on interface eth1."""
+    flows = filters.filter_interface(_flows(spark, folder), "eth1")
+    columns = ("search_id", "log_id", *EXPLORER_COLUMNS, "in_interface")
+    return explore.search_matches(flows, _searches(spark, folder)).select(*columns)
