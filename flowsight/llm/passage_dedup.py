@@ -24,7 +24,7 @@ from flowsight.llm.suffix_dedup import runs_of_lowest
 from flowsight.llm.tables import slices, stored
 
 PIECE_WORDS = 4
-CROWD = 1000  # from so many snippets of one hash on, equal ones are merged before they are gathered
+CROWD = 10_000  # from so many snippets of one hash on, equal ones are merged before they are gathered
 GATHERED = 10_000  # different snippets of one hash that a task holds at most
 TASK_SNIPPETS = 50_000
 FACTOR = 0x9E3779B97F4A7C15
