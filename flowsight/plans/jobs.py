@@ -17,7 +17,7 @@ from flowsight.operators import drilldown, explore, filters, ordering, ranking,
 from flowsight.operators import anomaly, listings, scans
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
-from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS
+from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA
 from flowsight.session import ensure_utc, new_run_dir, spread
 from flowsight.sources import export
 from flowsight.sources.lines import parse_lines, rejected_lines as rejected
@@ -179,9 +179,11 @@ def source_port_class_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_source_drilldown(spark: SparkSession, folder: str) -> DataFrame:
     """Drill-down entry point: totals and windows per request, daily series and window exports written."""
-    flows = _flows(spark, folder)
     requests = _requests(spark, folder)
     run = new_run_dir(spark, "dashboard_source_drilldown")
+    # The log is scanned once; every part reads the requested sources' flows.
+    drilldown.requested_flows(_flows(spark, folder), requests).write.parquet(f"{run}/flows")
+    flows = spark.read.schema(FLOW_SCHEMA).parquet(f"{run}/flows")
     drilldown.daily_activity(flows, requests).write.parquet(f"{run}/daily")
     in_window = drilldown.window_flows(flows, requests)
     export.export_csv(in_window, f"{run}/csv", partition_by=["request_id"])
@@ -280,7 +282,7 @@ def scan_earliest_flows(spark: SparkSession, folder: str) -> DataFrame:
     """The first 10,000 flows by event time (null times last), then ``log_id``."""
     logs = _flows(spark, folder)
     order = ordering.then_by_content([F.col("ts").asc_nulls_last(), F.col("log_id").asc()], FLOW_COLUMNS[2:])
-    return ordering.first_rows(logs, order, 10_000)
+    return ordering.first_rows(logs, order, 10_000, ordering.time_step())
 
 
 def export_flows_csv(spark: SparkSession, folder: str) -> DataFrame:

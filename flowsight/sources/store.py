@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.operators.ordering import first_rows
+from flowsight.operators.ordering import first_rows, time_step
 from flowsight.schema import FLOW_COLUMNS, FLOW_SCHEMA
 
 
@@ -53,10 +53,9 @@ def read_log_table(
 def scan_logs(spark: SparkSession, path: str, limit: int | None = None) -> DataFrame:
     """Every stored flow, or the first ``limit`` by time (null times last) then ``log_id``.
 
-    The cap is an ordered limit applied after any filters the caller adds, planned
-    as a per-partition top-k.
+    Only flows up to the minute that holds the last wanted one are sorted.
     """
     logs = read_log_table(spark, path)
     if limit is None:
         return logs
-    return first_rows(logs, [F.col("ts").asc_nulls_last(), F.col("log_id").asc()], limit).drop("position")
+    return first_rows(logs, [F.col("ts").asc_nulls_last(), F.col("log_id").asc()], limit, time_step()).drop("position")

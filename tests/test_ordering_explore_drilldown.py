@@ -116,16 +116,27 @@ def test_drilldown_requests(spark):
     assert ports == [(1, 53, 1), (2, 80, 1)]
 
 
-def test_first_rows_with_a_middle_level(spark):
+def test_first_rows_sorts_only_rows_near_the_cut(spark):
     df = spark.range(0, 3000).select(((F.col("id") * 7919) % 1000).alias("v"), "id").repartition(12)
     order = [F.col("v").asc(), F.col("id").asc()]
-    want = [(r.v, r.id) for r in df.orderBy(*order).limit(700).collect()]
-    saved = ordering.DIRECT_TOP_ROWS
-    ordering.DIRECT_TOP_ROWS = 100
-    try:
-        got = ordering.first_rows(df, order, 700)
-        assert "WindowGroupLimit" in got._jdf.queryExecution().executedPlan().toString()
-        rows = got.orderBy("position").collect()
-    finally:
-        ordering.DIRECT_TOP_ROWS = saved
-    assert [(r.v, r.id) for r in rows] == want and [r.position for r in rows] == list(range(1, 701))
+    for n in (1, 700, 5000):
+        want = [(r.v, r.id) for r in df.orderBy(*order).limit(n).collect()]
+        rows = ordering.first_rows(df, order, n, F.floor(F.col("v") / 10)).orderBy("position").collect()
+        assert [(r.v, r.id) for r in rows] == want and [r.position for r in rows] == list(range(1, len(want) + 1))
+
+
+def test_deep_pages_sort_only_rows_near_them(spark):
+    """Flows with few distinct times and many without one, read in pages far from the start."""
+    start = dt.datetime(2025, 3, 1)
+    rows = [((i * 7919 % 3001 - 1500) << 52, start + dt.timedelta(seconds=i % 300) if i % 3 else None) for i in range(3000)]
+    logs = spark.createDataFrame(rows, "log_id bigint, ts timestamp_ntz").repartition(6)
+    ordered = sorted((r.ts is None, r.ts or start, r.log_id) for r in logs.collect())
+    for page in (60, 120, 150, 151):
+        got = ordering.page_logs(logs, page, 20)
+        # What was sorted: the wanted rows and the rest of one minute (400 flows) at most.
+        assert spark.read.parquet(*got.inputFiles()).count() <= page * 20 + 400
+        want = [row[2] for row in ordered[(page - 1) * 20 : page * 20]]
+        assert [r.log_id for r in got.orderBy("position").collect()] == want
+    grouped = logs.withColumn("g", F.lit(1))
+    deep = ordering.page_rows(grouped, [F.col("ts").asc_nulls_last(), F.col("log_id")], 60, 20, ["g"])
+    assert [r.log_id for r in deep.orderBy("position").collect()] == [row[2] for row in ordered[1180:1200]]

@@ -102,8 +102,13 @@ def test_drilldown_filters_flows_by_broadcast_and_explorer_broadcasts_searches(s
         [(1, "10.70.0.2", None, None, dt.datetime(2025, 4, 1))],
         "request_id bigint, src_ip string, first_day date, last_day date, requested_at timestamp_ntz",
     )
-    plan = _plan(drilldown.daily_activity(logs, requests))
-    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+    path = tempfile.mkdtemp(prefix="flowsight-plan-") + "/requests"
+    requests.write.parquet(path)
+    requests = spark.read.parquet(path)
+    for job in (drilldown.daily_activity, drilldown.port_class_mix):
+        plan = _plan(job(logs, requests))
+        assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+        assert plan.count("flows]") == 1  # one scan of the log
     searches = spark.createDataFrame(
         [(1, None, None, ["TCP"], None, None, None, None, None, None)],
         "search_id bigint, start_minute timestamp_ntz, end_minute timestamp_ntz, protocols array<string>, "
