@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.llm import bpe, decontaminate, simhash, suffix_dedup, toxicity
-from flowsight.llm.tables import read_table, stored
+from flowsight.llm.tables import numbered, read_table, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -25,9 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every near-duplicate group."""
-    others = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of every near-duplicate group, one row of it."""
+    rows = numbered(docs, "doc_id", "row")
+    others = simhash.near_duplicates(rows, "row").where("row != component_id").select("row")
+    return rows.join(others, "row", "left_anti").select(docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

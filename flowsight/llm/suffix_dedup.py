@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import slices, stored
+from flowsight.llm.tables import free_name, numbered, slices, stored
 
 PIECE = 24
 CROWD = 1000  # from so many snippets of one hash on, equal ones are merged before they are gathered
@@ -250,12 +250,14 @@ def _crowded_spans(single: DataFrame, length: int) -> DataFrame:
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 100) -> DataFrame:
     """``docs`` with ``kept`` (binary, the bytes that stay) and ``removed`` (array of start, end).
 
-    ``key`` is a whole number that orders the documents. A null text counts as empty. Rows with
-    a null key keep their text, and rows that share a key count as one document's copies, each
-    losing what any of them would. Existing columns ``kept`` and ``removed`` are replaced.
+    ``key`` orders the documents. A null text counts as empty. Rows that share a key are documents
+    of their own, so the first of several copies stays whole; rows with a null key come after all
+    others. Existing columns ``kept`` and ``removed`` are replaced.
     """
-    keyed = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    spans = repeated_spans(keyed.where("key is not null and text is not null"), length)
+    own = [c for c in docs.columns if c.lower() not in ("kept", "removed")]
+    row = free_name(docs, "row")
+    docs = numbered(docs, key, row)
+    spans = repeated_spans(docs.select(F.col(row).alias("key"), F.col(text).alias("text")).where("text is not null"), length)
     spans = spans.groupBy(F.col("key").alias("_span_key")).agg(F.collect_list("start").alias("_starts"), F.collect_list("end").alias("_ends"))
 
     @F.pandas_udf("kept binary, removed array<struct<start long, end long>>")
@@ -277,8 +279,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
                 removed.append(list(zip(edges[::2].tolist(), edges[1::2].tolist())))
             yield pd.DataFrame({"kept": kept, "removed": removed})
 
-    own = [c for c in docs.columns if c.lower() not in ("kept", "removed")]
-    joined = docs.select(*(F.col(f"`{c}`") for c in own)).join(spans, F.col(f"`{key}`").cast("long") == F.col("_span_key"), "left")
+    joined = docs.select(row, *(F.col(f"`{c}`") for c in own)).join(spans, F.col(row) == F.col("_span_key"), "left")
     result = F.explode(F.array(cut(F.col(text), "_starts", "_ends"))).alias("_cut")
     return joined.select(*(F.col(f"`{c}`") for c in own), result).select(*(F.col(f"`{c}`") for c in own), "_cut.kept", "_cut.removed")
 

@@ -6,6 +6,8 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from flowsight.session import new_run_dir
 
@@ -22,6 +24,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
+    """``df`` with a whole number ``name`` that no two rows share and that grows with ``key``.
+
+    A whole-number key that every row has to itself serves as it is. Otherwise the rows are
+    sorted, those with one key in the order they came and those without a key last, and stored
+    with their number, so that every later step sees the same one.
+    """
+    shared = df.groupBy(F.col(f"`{key}`").alias("key")).count().where("key is null or count > 1")
+    if isinstance(df.schema[key].dataType, IntegralType) and shared.isEmpty():
+        return df.withColumn(name, F.col(f"`{key}`").cast("long"))
+    placed = df.withColumn(name, F.monotonically_increasing_id()).orderBy(F.col(f"`{key}`").asc_nulls_last(), name)
+    return stored(placed.withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

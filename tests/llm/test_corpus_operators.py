@@ -12,6 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flowsight.llm import decontaminate, html_text, passage_dedup, preference, quality, simhash, suffix_dedup, toxicity, vector_search
 from flowsight.llm.components import connected_components
 
@@ -51,6 +52,24 @@ def test_repeated_bytes_go_where_they_come_again(texts, monkeypatch, crowd, gath
         assert got[key] == bytes(c for c, g in zip(raw, gone) if not g), key
 
 
+@pytest.mark.parametrize("crowd,gathered", [(1000, 10_000), (1, 2)])
+def test_one_of_several_copies_of_a_row_stays_whole(spark, monkeypatch, crowd, gathered):
+    monkeypatch.setattr(suffix_dedup, "CROWD", crowd)
+    monkeypatch.setattr(suffix_dedup, "GATHERED", gathered)
+    one, two = (" ".join(f"{w}{i}" for i in range(40)) for w in ("left", "right"))
+    rows = [(5, one), (5, one), (5, two), (7, "short"), (7, "short"), (None, two), (None, one + two), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id or 99, r.text) for r in suffix_dedup.drop_repeats(docs).collect())
+    assert got == sorted([(5, one), (5, ""), (5, two), (7, "short"), (7, "short"), (99, ""), (99, ""), (99, "")])
+
+
+def test_near_duplicate_stage_keeps_one_row_of_a_group(spark):
+    one, two = (" ".join(f"{w}{i}" for i in range(40)) for w in ("left", "right"))
+    docs = spark.createDataFrame([(5, one), (5, one), (5, two), (3, two), (None, one)], "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in got) == [(3, two), (5, one)]
+
+
 @pytest.mark.parametrize("crowd,gathered", [(1000, 10_000), (1, 2)])
 def test_passages_of_earlier_documents_go(texts, monkeypatch, crowd, gathered):
     monkeypatch.setattr(passage_dedup, "CROWD", crowd)
