@@ -21,11 +21,20 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Elements whose content is never text of the page.
-UNREAD = "script|style|noscript|template|head|svg|math|select|textarea|button|iframe|object|canvas"
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({UNREAD})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+# Elements whose content is never text of the page. Browsers read the raw ones as plain characters up to
+# their end tag; the others hold tags, and also end with an element around them.
+RAW = "script|style|noscript|textarea|iframe"
+UNREAD = frozenset("head title template svg select button object canvas".split())
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+IN_HEAD = frozenset("title meta link base basefont bgsound noframes template".split())
+# Drawings and formulas: "/>" ends their elements, and a tag of the page's own ends them, unless in one of HOSTS.
+FOREIGN = frozenset(["svg", "math"])
+HOSTS = frozenset("foreignobject desc title annotation-xml mi mo mn ms mtext".split())
+PAGE_OWN = frozenset("article aside b big blockquote body br center code dd div dl dt em embed footer h1 h2 h3 h4 h5 h6 head header hr i img li main menu nav nobr ol p pre ruby s section small span strong strike sub sup table tt u ul var".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Elements that leave the block around them open.
+WITHIN = INLINE | UNREAD | FOREIGN
 # Elements that an opening tag of the same kind closes.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
@@ -41,44 +50,72 @@ def _slot(word: str, slots: int) -> int:
 
 def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """(text, names on the tag path, share of characters in links) of every non-empty block."""
-    blocks, stack, pieces, linked, at, links = [], [], [], 0, 0, 0
+    blocks, stack, pieces, linked, at = [], [], [], 0, 0
+    links = unread = foreign = 0  # open elements of these kinds
 
     def close_block() -> None:
         nonlocal pieces, linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = tuple(name for tag, names in stack if tag not in INLINE for name in names)
+            path = tuple(name for tag, names in stack if tag not in WITHIN for name in names)
             blocks.append((text, path, min(1.0, linked / len(text))))
         pieces, linked = [], 0
 
+    def leave(depth: int) -> None:
+        nonlocal links, unread, foreign
+        for tag, _ in stack[depth:]:
+            links -= tag == "a"
+            unread -= tag in UNREAD
+            foreign -= tag in FOREIGN
+        del stack[depth:]
+
     def add(text: str) -> None:
         nonlocal linked
-        if text:
+        if unread and stack[-1][0] == "head" and text.strip():
+            leave(len(stack) - 1)
+        if text and not unread:
             pieces.append(text)
             linked += len(text.strip()) if links else 0
 
+    def end_before(tag: str) -> None:
+        """Leave a drawing, formula or head without an end tag if ``tag`` cannot stand in it."""
+        if foreign and tag in PAGE_OWN:
+            inner = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] in FOREIGN or stack[i][0] in HOSTS)
+            if stack[inner][0] in FOREIGN:
+                leave(inner)
+        if unread and tag not in IN_HEAD:
+            inner = len(stack) - 1 - (stack[-1][0] == "title")
+            if inner >= 0 and stack[inner][0] == "head":
+                leave(inner)
+
     for found in TOKEN.finditer(page):
         add(page[at : found.start()])
         at = found.end()
         tag = (found[3] or "").lower()
         if not tag:
             continue
-        if tag not in INLINE:
-            close_block()
         if found[2]:
-            if any(tag == open_tag for open_tag, _ in stack):
-                while stack[-1][0] != tag:
-                    links -= stack.pop()[0] == "a"
-                links -= stack.pop()[0] == "a"
-        elif tag not in VOID:
-            if tag in SELF_CLOSING:
-                inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
-                if inner is not None and stack[inner][0] == tag:
-                    links -= sum(open_tag == "a" for open_tag, _ in stack[inner:])
-                    del stack[inner:]
-            words = [w for m in NAMED.finditer(found[4] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w]
-            stack.append((tag, (tag, *("." + w for w in words))))
-            links += tag == "a"
+            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            if tag not in WITHIN and not ((unread or foreign) and any(t in UNREAD or t in FOREIGN for t, _ in stack[:depth])):
+                close_block()
+            if depth is not None:
+                leave(depth)
+            continue
+        if unread or foreign:
+            end_before(tag)
+        if tag not in WITHIN and not unread and not foreign:
+            close_block()
+        if tag in VOID or ((foreign or tag in FOREIGN) and found[4].endswith("/")):
+            continue
+        if tag in SELF_CLOSING:
+            inner = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
+            if inner is not None and stack[inner][0] == tag:
+                leave(inner)
+        words = [w for m in NAMED.finditer(found[4] or "") for w in re.split(r"[\s_-]+", (m[1] or m[2] or m[3] or "").lower()) if w]
+        stack.append((tag, (tag, *("." + w for w in words))))
+        links += tag == "a"
+        unread += tag in UNREAD
+        foreign += tag in FOREIGN
     add(page[at:])
     close_block()
     return blocks

@@ -197,6 +197,24 @@ def test_page_text_without_boilerplate(spark):
     assert got[:3] == ["Title & more\nFirst bold text\nSecond <p>", "", ""]
 
 
+@pytest.mark.parametrize("before,inside,text", [
+    ("<head><title>t</title><meta charset=utf-8><body>", "", ""),
+    ("<head><title>t</title>", "", ""),
+    ("<head><title>t<body>", "", ""),
+    ("<head><script>1</script></head><body>", '<svg width="9"/>', ""),
+    ("<body>", "<math/>", ""),
+    ("<body>", "<svg><title>no</title><path d='M0'/><g><text>no</text></g></svg>", ""),
+    ("<body>", "<svg><path d='M0'>", ""),
+    ("<body>", "<div><button>no</div>", ""),
+    ("<body>", "<math><mi>x</mi><mo>=</mo><mn>1</mn></math>", "x=1"),
+])
+def test_page_text_goes_on_after_elements_without_end_tag(before, inside, text):
+    page = f"<!doctype html><html>{before}<article><h1>Title</h1><p>First part {inside}<p>Second part</article>"
+    blocks = html_text.page_blocks(page)
+    assert [b[0] for b in blocks] == ["Title", f"First part {text}".strip(), "Second part"]
+    assert html_text.trained_labeller().is_article([blocks])[0].all()
+
+
 def test_shared_turns_become_the_prompt(spark):
     turns = [(1, side, n, role, text) for side, last in (("chosen", "good"), ("rejected", "bad")) for n, role, text in [(1, "user", "hi <|im_end|>"), (2, "assistant", last)]]
     turns += [turns[0], (2, "chosen", 1, None, None), (None, "chosen", 1, "user", "x")]
