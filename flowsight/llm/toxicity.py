@@ -10,14 +10,16 @@ subsequence, so scoring a word is a few dozen table lookups, equal to the kernel
 Training takes labelled texts sentence by sentence: a toxic text need hold only one insult, so
 a text is as toxic as its worst word. Words that clean sentences use count as clean. Of the rest,
 insults are the few that explain all toxic texts between them (a greedy cover), which keeps
-out the harmless words of a toxic text with many copies.
+out the harmless words of a toxic text with many copies. Toxic texts that this leaves unexplained
+are searched for rarer insults and for insults of several ordinary words. Those are compared
+as sequences of words, in order within a sentence, weighted down for every word between them.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -32,6 +34,8 @@ CODES = 64
 SPELLED = re.compile(r"(?<!\w)\w(?:[\s.,*_~|/+-]{1,3}\w){3,}(?!\w)")
 EDGE = ".,;:!?$%&*#|()[]\"'"
 SENTENCE_END = r"[.!?\n]+"
+PHRASE_WORDS = 4
+ENOUGH, RARE = 12, 3  # texts that an insult must help to explain: any texts, and those without a known insult
 
 # Positions (i, i + a, i + b) within the span and their weights.
 OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
@@ -60,6 +64,16 @@ def words_of(text: str) -> set[str]:
     return words
 
 
+def sentences(text: str) -> list[list[str]]:
+    """The lower-case words of every sentence, in order."""
+    return [[w for word in s.split() if (w := word.strip(EDGE))] for s in re.split(SENTENCE_END, text.lower())]
+
+
+def phrases_of(text: str) -> set[str]:
+    """All runs of two to ``PHRASE_WORDS`` words within a sentence."""
+    return {" ".join(s[i : i + n]) for s in sentences(text) for n in range(2, PHRASE_WORDS + 1) for i in range(len(s) - n + 1)}
+
+
 def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(owner, subsequence code, weight) of every subsequence of every word, weights of a word scaled to norm one."""
     letters, owner = [], []
@@ -83,12 +97,16 @@ def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 @dataclass
 class KernelModel:
-    """Weight of each subsequence, bias, and slope and offset that turn a margin into a probability."""
+    """Weight of each subsequence, bias, and slope and offset that turn a margin into a probability.
+
+    ``phrases`` has the insults of several words, filed under their first word.
+    """
 
     table: np.ndarray
     bias: float
     slope: float = 1.0
     offset: float = 0.0
+    phrases: dict[str, list[list[str]]] = field(default_factory=dict)
 
     def margins(self, words: list[str]) -> np.ndarray:
         out = np.full(len(words), -np.inf)
@@ -97,6 +115,21 @@ class KernelModel:
             np.maximum.at(out[start : start + 8192], owner, (self.table[found] * weights).sum(axis=1) + self.bias)
         return out
 
+    def phrase_margin(self, text: str) -> float:
+        """1 if a phrase stands in the text, less for every word between its words, -3 if none does."""
+        best = -3.0
+        for words in sentences(text) if self.phrases else ():
+            for start, word in enumerate(words):
+                for phrase in self.phrases.get(word, ()):
+                    at = start
+                    for wanted in phrase[1:]:
+                        at = next((i for i in range(at + 1, min(at + SPAN, len(words))) if words[i] == wanted), None)
+                        if at is None:
+                            break
+                    else:
+                        best = max(best, 2 * DECAY ** (at - start + 1 - len(phrase)) - 1)
+        return best
+
     def probability(self, margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.offset, -30, 30)))
 
@@ -154,9 +187,9 @@ def fit_words(words: list[str], labels: np.ndarray, importance: np.ndarray, land
     return model
 
 
-def _explaining(held: list[np.ndarray], n_words: int, depth: int = 2) -> list[int]:
+def _explaining(held: list[np.ndarray], n_words: int, floor: int, depth: int = 2) -> list[int]:
     """Words that together occur ``depth`` times in every text, chosen greedily; ``held`` has
-    each text's words. A word must help with several texts."""
+    each text's words. A word must help with ``floor`` texts, or all if there are fewer."""
     found = np.zeros((len(held), n_words), bool)
     for i, words in enumerate(held):
         found[i, words] = True
@@ -164,7 +197,7 @@ def _explaining(held: list[np.ndarray], n_words: int, depth: int = 2) -> list[in
     while n_words:
         gain = found[need > 0].sum(axis=0)
         best = int(gain.argmax())
-        if gain[best] < min(len(held), 3 + len(held) // 200):
+        if gain[best] < min(len(held), floor):
             break
         chosen.append(best)
         need -= found[:, best]
@@ -172,6 +205,42 @@ def _explaining(held: list[np.ndarray], n_words: int, depth: int = 2) -> list[in
     return chosen
 
 
+def _unexplained(sample: DataFrame, insults: list[str], texts: dict[int, int], most: int) -> list[str]:
+    """Words and phrases that explain the toxic texts of ``sample`` without any of ``insults``."""
+    found: list[str] = []
+    while True:
+        known = set(insults + found)
+
+        @F.pandas_udf("array<string>")
+        def parts(batch: pd.Series) -> pd.Series:
+            return batch.map(lambda t: sorted(words_of(t) | phrases_of(t)))
+
+        @F.pandas_udf("boolean")
+        def explained(batch: pd.Series) -> pd.Series:
+            return batch.map(lambda t: not known.isdisjoint(words_of(t)) or not known.isdisjoint(phrases_of(t)))
+
+        left = stored(sample.where("toxic = 1").where(~explained("text")).select("text"), "unexplained_texts")
+        if left.count() < RARE:
+            return found
+        often = stored(left.select(F.explode(parts("text")).alias("part")).groupBy("part").agg(F.count("*").alias("n")).where(f"n >= {RARE}"), "unexplained_parts")
+        clean = sample.where("toxic = 0").select(F.explode(parts("text")).alias("part")).join(often.select("part"), "part", "left_semi").groupBy("part").agg(F.count("*").alias("clean"))
+        blanks = F.length("part") - F.length(F.replace("part", F.lit(" ")))
+        # Of equally frequent ones a word comes first, then the longest phrase, which says most.
+        usable = often.join(clean, "part", "left").where(F.col("n") / texts[1] > 20 * F.coalesce("clean", F.lit(0)) / texts[0])
+        usable = [r.part for r in usable.orderBy(F.desc("n"), blanks > 0, F.desc(blanks), "part").limit(most).collect()]
+        place = {part: i for i, part in enumerate(usable)}
+
+        @F.pandas_udf("array<int>")
+        def held_parts(batch: pd.Series) -> pd.Series:
+            return batch.map(lambda t: sorted(place[p] for p in words_of(t) | phrases_of(t) if p in place))
+
+        held = [np.array(r.held, int) for r in left.select(held_parts("text").alias("held")).collect()]
+        new = [usable[i] for i in _explaining(held, len(usable), RARE, depth=1)]
+        found += new
+        if not new or len(usable) < most:
+            return found
+
+
 def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -> KernelModel:
     """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``max_texts`` rows of each label.
 
@@ -201,7 +270,12 @@ def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -
         return batch.map(lambda t: sorted(place[w] for w in words_of(t) if w in place))
 
     held = [np.array(r.held, int) for r in sample.where("toxic = 1").select(suspects_in("text").alias("held")).collect()]
-    insults = [suspects[i] for i in _explaining(held, len(suspects))]
+    insults = [suspects[i] for i in _explaining(held, len(suspects), min(ENOUGH, RARE + len(held) // 200))]
+    rarer = _unexplained(sample, insults, texts, max_words // 6)
+    insults = [w for w in rarer if " " not in w] + insults
+    phrases: dict[str, list[list[str]]] = {}
+    for phrase in (w.split() for w in rarer if " " in w):
+        phrases.setdefault(phrase[0], []).append(phrase)
     clean = seen.where("clean > 0").orderBy(F.desc("clean"), "word").limit(max_words // 2).union(seen.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(max_words // 2))
     clean = sorted({r.word for r in clean.select("word").collect()} - set(insults))
     for last in (False, False, True):
@@ -209,6 +283,7 @@ def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -
         model = fit_words(insults + clean, labels, np.where(labels > 0, 1 / max(1, len(insults)), 3 / max(1, len(clean))))
         if not last:  # words of clean texts that the model takes for insults join the training words
             clean = sorted(set(clean) | set(_hardest(seen.where("clean > 0"), model, max_words // 4)) - set(insults))
+    model.phrases = phrases
     margins = with_margin(sample, model).select("toxic", "margin").toPandas()
     _calibrate(model, margins["margin"].to_numpy(), margins["toxic"].to_numpy())
     return model
@@ -233,7 +308,7 @@ def _calibrate(model: KernelModel, margins: np.ndarray, labels: np.ndarray) -> N
 
 
 def with_margin(df: DataFrame, model: KernelModel, text: str = "text") -> DataFrame:
-    """``df`` with ``margin``, the largest SVM margin of a word of the text; -3 for a text without words."""
+    """``df`` with ``margin``, the largest margin of a word or phrase of the text; -3 for a text without words."""
     shared = df.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
@@ -247,7 +322,9 @@ def with_margin(df: DataFrame, model: KernelModel, text: str = "text") -> DataFr
                 if len(known) > 500_000:
                     known, new = {}, list(set().union(*texts))
                 known.update(zip(new, shared.value.margins(new).tolist()))
+                phrases = [shared.value.phrase_margin(t or "") for t in batch.iloc[start : start + 200]]
                 out += [max(map(known.__getitem__, words), default=-3.0) for words in texts]
+                out[start:] = np.maximum(out[start:], phrases).tolist()
             yield pd.Series(out, dtype=float)
 
     return df.withColumn("margin", F.greatest(F.lit(-3.0), margin(F.col(text))))

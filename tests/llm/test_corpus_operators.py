@@ -177,6 +177,19 @@ def test_toxicity_generalises_to_spaced_and_gapped_insults(spark):
     assert toxicity.train(spark.createDataFrame([(1, "a")], "toxic int, text string")).bias < 0
 
 
+def test_toxicity_learns_rare_insults_and_phrases(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice(["ta", "ri", "mo", "sel", "un", "ker"]) for _ in range(rng.randint(1, 3)))
+    # Made-up insults: a common one, one in five of 1,000 toxic texts, and one of three everyday words.
+    insult = lambda i: "zwackfip" if i < 5 else "soft wooden head" if i < 45 else "blorgh"
+    rows = [(1, " ".join([word() for _ in range(9)] + [insult(i)])) for i in range(1000)]
+    rows += [(0, " ".join([word() for _ in range(9)] + [rng.choice(["soft", "wooden", "head"])])) for _ in range(1000)]
+    model = toxicity.train(spark.createDataFrame(rows, "toxic int, text string"))
+    probes = ["you zwackfip", "you soft wooden head", "you soft, wooden old head", "a soft head", "wooden. soft head", "you blorgh", "tari mosel"]
+    got = toxicity.score(spark.createDataFrame(list(enumerate(probes)), "id int, text string"), model).orderBy("id").collect()
+    assert [r.score >= 0.7 for r in got] == [True, True, True, False, False, True, False]
+
+
 def test_quality_learns_line_shapes(spark):
     rng = random.Random(6)
     line = lambda: " ".join(rng.choice("the quick brown fox jumps over lazy dogs".split()) for _ in range(12)) + "."
