@@ -38,8 +38,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no ten words in a row of any benchmark item."""
-    leaks = decontaminate.contamination(docs, read_table(spark, folder, "benchmark")).where("n_hit > 0").select("doc_id")
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "doc_id", "row")
+    leaks = decontaminate.contamination(rows, read_table(spark, folder, "benchmark"), "row").where("n_hit > 0").select("row")
+    return rows.join(leaks, "row", "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

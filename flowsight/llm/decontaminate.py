@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import stored
+from flowsight.llm.tables import free_name, numbered, stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 RAREST = 2  # posting lists intersected for each phrase
@@ -84,10 +84,12 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", item:
 
     ``n_hit`` counts the words inside any occurrence of a phrase of ``window`` words of an item
     (all words of a shorter item); ``items`` are the sorted ids, as text, of the items found.
-    Null texts have no words. Rows with a null key are never hit; rows that share a key are
-    judged together.
+    Null texts have no words. Every row is judged by itself, also without a key or with one that
+    other rows have too.
     """
-    found, owners, sizes = find_phrases(docs.select(F.col(key).alias("key"), F.col(text).alias("text")), items.select(F.col(item).alias("item"), F.col(text).alias("text")), window)
+    row = free_name(docs, "row")
+    rows = numbered(docs.select(key, text), key, row).select(F.col(row).alias("key"), F.col(key).alias("own"), F.col(text).alias("text"))
+    found, owners, sizes = find_phrases(rows.select("key", "text"), items.select(F.col(item).alias("item"), F.col(text).alias("text")), window)
     found = stored(found, "phrase_matches")
     places = found.select("key", F.explode("matches").alias("m")).select("key", "m.*")
     spans = places.select("key", "place", "size").distinct().groupBy("key").agg(F.sort_array(F.collect_list(F.struct("place", "size"))).alias("spans"))
@@ -100,4 +102,5 @@ def contamination(docs: DataFrame, items: DataFrame, key: str = "doc_id", item:
 
     hits = spans.select("key", F.aggregate("spans", start, add)["n"].alias("n_hit"))
     items_found = places.select("key", "phrase").distinct().join(owners, "phrase").groupBy("key").agg(F.sort_array(F.collect_set(F.col("item").cast("string"))).alias("items"))
-    return sizes.join(hits.join(items_found, "key", "left"), "key", "left").select(F.col("key").alias(key), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+    judged = sizes.join(hits.join(items_found, "key", "left"), "key", "left")
+    return rows.select("key", "own").join(judged, "key").select(F.col("own").alias(key), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.suffix_dedup import runs_of_lowest
-from flowsight.llm.tables import slices, stored
+from flowsight.llm.tables import free_name, numbered, slices, stored
 
 PIECE_WORDS = 4
 CROWD = 10_000  # from so many snippets of one hash on, equal ones are merged before they are gathered
@@ -165,11 +165,12 @@ def repeated_passages(keyed: DataFrame, window: int) -> DataFrame:
 def without_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:
     """(``key``, n_words, n_removed, kept) of every row of ``docs``; ``kept`` joins the words that stay by blanks.
 
-    A null text has no words. Rows with a null key stay whole; rows that share a key count as one
-    document, each losing the words at the places found in any of them.
+    A null text has no words. Rows that share a key are documents of their own, so the first of
+    several copies stays whole; rows with a null key come after all others.
     """
-    keyed = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    spans = repeated_passages(keyed.where("key is not null and text is not null"), window)
+    row = free_name(docs, "row")
+    keyed = numbered(docs.select(key, text), key, row).select(F.col(row).alias("key"), F.col(key).alias("own"), F.col(text).alias("text"))
+    spans = repeated_passages(keyed.select("key", "text").where("text is not null"), window)
     spans = spans.groupBy("key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
@@ -189,4 +190,4 @@ def without_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", w
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     cell = F.explode(F.array(drop("text", "starts", "ends"))).alias("c")
-    return keyed.join(spans, "key", "left").select(F.col("key").alias(key), cell).select(key, "c.*")
+    return keyed.join(spans, "key", "left").select(F.col("own").alias(key), cell).select(key, "c.*")

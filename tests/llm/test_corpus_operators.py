@@ -107,6 +107,19 @@ def test_benchmark_phrases_are_found(spark, texts):
         assert (got[key].n_words, got[key].n_hit, got[key]["items"]) == (len(words), len(hit), sorted(found)), key
 
 
+def test_rows_without_an_id_of_their_own_are_checked(spark, tmp_path):
+    leak, clean = (" ".join(f"{w}{i}" for i in range(20)) for w in ("left", "right"))
+    docs = spark.createDataFrame([(None, leak), (None, clean), (4, clean), (4, leak)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    got = decontaminate.contamination(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in got) == [(0, 20, 0), (0, 20, 20), (4, 20, 0), (4, 20, 20)]
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in left) == [(0, clean), (4, clean)]
+    passages = passage_dedup.without_passages(docs).collect()
+    assert sorted((r.doc_id or 0, r.n_removed) for r in passages) == [(0, 20), (0, 20), (4, 0), (4, 0)]
+
+
 def test_near_phrases_match_with_slop(spark):
     docs = spark.createDataFrame([(1, "one three extra two four"), (2, "one two"), (3, "four three two one")], "key long, text string")
     items = spark.createDataFrame([(1, "one two three four")], "item long, text string")
