@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import stored
+from flowsight.llm.tables import numbered, stored
 
 SHARD_ROWS, BLOCK_QUERIES, LEAF = 25_000, 4_000, 256
 NO_SCORE = -(2**62)
@@ -90,34 +90,36 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 20) -> D
 
     Both tables have ``id`` (whole number) and ``vector`` (array of whole numbers), all vectors of
     one length. A vector never matches the query with its own id; equal scores go to the smaller
-    id; rows with a null in either column take no part; repeated rows count once.
+    id; rows with a null in either column take no part; repeated rows count once. Different vectors
+    of one id are candidates, and queries with ranks of their own, each.
     """
-    clean = lambda df: df.select("id", "vector").where("id is not null and vector is not null").dropDuplicates(["id"])
-    vectors, queries = stored(clean(vectors), "vectors"), stored(clean(queries), "vector_queries")
+    clean = lambda df: df.select("id", "vector").where("id is not null and vector is not null").distinct()
+    vectors, queries = stored(clean(vectors), "vectors"), numbered(stored(clean(queries), "vector_queries"), "id", "query")
     shards = max(1, -(-vectors.count() // SHARD_ROWS))
     blocks = max(1, -(-queries.count() // BLOCK_QUERIES))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = vectors.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"))
-    asked = queries.select("id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
+    asked = queries.select("query", "id", "vector", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias("block"))
 
     def search(questions: pd.DataFrame, shard: pd.DataFrame) -> pd.DataFrame:
         if questions.empty or shard.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            return pd.DataFrame({"query": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
         ids = questions["id"].to_numpy()
         scores, found = BallTree(shard["id"].to_numpy(), np.stack(shard["vector"])).search(ids, np.stack(questions["vector"]), questions["known"].to_numpy(), k)
         real = scores > NO_SCORE
-        return pd.DataFrame({"query_id": np.repeat(ids, real.sum(axis=1)), "vec_id": found[real], "score": scores[real]})
+        sizes = real.sum(axis=1)
+        return pd.DataFrame({"query": np.repeat(questions["query"].to_numpy(), sizes), "query_id": np.repeat(ids, sizes), "vec_id": found[real], "score": scores[real]})
 
     def searched(questions: DataFrame, part: DataFrame, places: Column) -> DataFrame:
-        left = questions.select("id", "vector", "known", "block", places.alias("shard")).groupBy("shard", "block")
+        left = questions.select("query", "id", "vector", "known", "block", places.alias("shard")).groupBy("shard", "block")
         right = part.select("id", "vector", "shard", every(blocks).alias("block")).groupBy("shard", "block")
-        return left.cogroup(right).applyInPandas(search, "query_id long, vec_id long, score long")
+        return left.cogroup(right).applyInPandas(search, "query long, query_id long, vec_id long, score long")
 
     first = stored(searched(asked.withColumn("known", F.lit(NO_SCORE)), dealt.where("shard = 0"), F.lit(0)), "first_scores")
     found = first
     if shards > 1:
-        reached = first.groupBy("query_id").agg(F.when(F.count("*") >= k, F.min("score")).alias("known"))
-        bounded = asked.join(reached, asked["id"] == reached["query_id"], "left").withColumn("known", F.coalesce("known", F.lit(NO_SCORE)))
+        reached = first.groupBy("query").agg(F.when(F.count("*") >= k, F.min("score")).alias("known"))
+        bounded = asked.join(reached, "query", "left").withColumn("known", F.coalesce("known", F.lit(NO_SCORE)))
         found = first.union(searched(bounded, dealt.where("shard > 0"), F.explode(F.sequence(F.lit(1), F.lit(shards - 1)))))
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -179,6 +179,12 @@ def test_inner_products_match_brute_force(spark, monkeypatch):
     assert values.where(vector_search.usable(F.col("v"))).count() == 1
 
 
+def test_different_vectors_of_one_id_are_all_searched(spark):
+    table = spark.createDataFrame([(1, [1, 0]), (1, [0, 1]), (2, [3, 0]), (2, [0, 5]), (2, [0, 5])], "id long, vector array<long>")
+    got = vector_search.top_inner_products(table, table.where("id = 1"), 2).collect()
+    assert sorted(tuple(r) for r in got) == [(1, 1, 2, 3), (1, 1, 2, 5), (1, 2, 2, 0), (1, 2, 2, 0)]
+
+
 def test_toxicity_generalises_to_spaced_and_gapped_insults(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "sel", "un", "ker"]) for _ in range(rng.randint(1, 3)))
