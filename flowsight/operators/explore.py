@@ -71,7 +71,7 @@ def _pair(flows: DataFrame, searches: DataFrame, condition: Column) -> DataFrame
     in one join, more are split by a hash of the search id into batches of about
     that size, each broadcast and joined in turn. When every search has a start
     (or an end), the flows are first bounded by the earliest start (or latest
-    end), which prunes day partitions of a partitioned store.
+    end). Only ``ts`` decides; a store's day partitions are bounded where it is read.
     """
     stats = searches.agg(
         F.count(F.lit(1)).alias("n"),
@@ -80,15 +80,13 @@ def _pair(flows: DataFrame, searches: DataFrame, condition: Column) -> DataFrame
         F.count_if(F.col("start_minute").isNull()).alias("open_lo"),
         F.count_if(F.col("end_minute").isNull()).alias("open_hi"),
     ).first()
-    # No flow outside the union of the search windows can match: bounding the
-    # flows by it (on log_date too) prunes day partitions before the join. A flow
-    # whose day is missing is judged by its time alone.
+    # No flow outside the union of the search windows can match.
     if stats.n and not stats.open_lo:
         lo = F.lit(stats.lo.isoformat(sep=" ")).cast("timestamp_ntz")
-        flows = flows.where((F.col("ts") >= lo) & (F.col("log_date").isNull() | (F.col("log_date") >= F.to_date(lo))))
+        flows = flows.where(F.col("ts") >= lo)
     if stats.n and not stats.open_hi:
         hi = F.lit(stats.hi.isoformat(sep=" ")).cast("timestamp_ntz")
-        flows = flows.where((F.col("ts") < hi + F.expr("INTERVAL 1 MINUTE")) & (F.col("log_date").isNull() | (F.col("log_date") <= F.to_date(hi))))
+        flows = flows.where(F.col("ts") < hi + F.expr("INTERVAL 1 MINUTE"))
     flows = spread(flows, "log_id")
     n = stats.n
     batches = max(1, math.ceil(n / SEARCHES_PER_BROADCAST))

@@ -66,6 +66,13 @@ def test_search_window_includes_whole_end_minute(spark):
     assert got == [1, 2, 3, 5]
 
 
+def test_search_judges_flows_by_time_not_by_day(spark):
+    searches = _searches(spark, [(1, D(2025, 3, 1, 0, 0), D(2025, 3, 1, 23, 59), None, None, None, None, None, None, None)])
+    for days in (-9, 9):
+        moved = edge_flows(spark).withColumn("log_date", F.date_add("log_date", days))
+        assert sorted(r.log_id for r in explore.explore_search(moved, searches).collect()) == [1, 2, 3, 5]
+
+
 def test_search_lists_are_exact_and_counts_cover_all_searches(spark):
     searches = _searches(spark, [
         (1, None, None, ["tcp"], None, None, None, None, None, None),
