@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowsight.llm import bpe, decontaminate, html_text, passage_dedup, quality, simhash, suffix_dedup, toxicity, vector_search
+from flowsight.llm import bpe, decontaminate, html_text, passage_dedup, personal_data, quality, simhash, suffix_dedup, toxicity, vector_search, whitening
 from flowsight.llm.tables import read_table
 
 
@@ -100,3 +100,32 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
     scored = quality.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of personal data in every document; the digest covers the kinds that need no context."""
+    found = personal_data.with_personal_data(read_table(spark, folder, "documents").select("doc_id", "text"), name="found")
+    places = lambda spans: F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+    of = lambda *kinds: F.filter("found", lambda s: s["kind"].isin(*kinds))
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.CERTAIN]
+    return found.select("doc_id", *counts, F.sha2(places(of(*personal_data.CERTAIN)), 256).alias("base_sha256"), places(F.col("found")).alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the eight directions of largest spread, each scaled to variance one, in steps of 1/1024."""
+    steps = whitening.in_steps(F.col("embedding"), 1024, 100_000)
+    rows = read_table(spark, folder, "embeddings").select("vec_id", steps.alias("x")).where("x is not null")
+    model = whitening.fit(rows, "x")
+    result = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    if model is None:
+        return spark.createDataFrame([], result)
+    placed = whitening.whiten(rows, model, "x").select("vec_id", "whitened.deviation", F.posexplode("whitened.values").alias("at", "whitened"))
+    return placed.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.n).cast("long").alias("n"),
+        F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened",
+        F.element_at(F.array(*map(F.lit, model.explained.tolist())), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
