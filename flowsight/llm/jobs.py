@@ -43,7 +43,7 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, from a model that never saw the labels of the held-out third."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out(3, 1))
-    model = toxicity.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     scored = toxicity.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
@@ -97,7 +97,7 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, from a model that never saw the labels of the held-out fifth."""
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out(5, 0))
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     scored = quality.score(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import slices
+from flowsight.llm.tables import labelled_sample, slices
 
 # Classes of bytes whose share in a line is a feature; all others (letters) have class 0.
 CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b".,;:'\"()-", b"!?", b"|", b"#$%&*+/<=>@[\\]^_`{}~"]
@@ -25,6 +25,7 @@ for _n, _chars in enumerate(CLASSES):
     BYTE_CLASS[list(_chars)] = _n + 1
 OWN = len(CLASSES) + 5
 WIDTH = 3 * OWN + 1
+GROUP_LINES = 50_000
 
 
 def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -49,6 +50,17 @@ def line_features(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([own, np.vstack([edge, own[:-1]]), np.vstack([own[1:], edge]), np.ones((len(lines), 1))]), sizes
 
 
+def _groups(lines: list[int]) -> list[list[int]]:
+    """Texts of similar length together: at most 64, and never more than ``GROUP_LINES`` lines once all are
+    as long as the longest, unless one text alone has more."""
+    groups: list[list[int]] = [[]]
+    for i in sorted(range(len(lines)), key=lines.__getitem__):
+        if len(groups[-1]) == 64 or groups[-1] and lines[i] * (len(groups[-1]) + 1) > GROUP_LINES:
+            groups.append([])
+        groups[-1].append(i)
+    return groups
+
+
 @dataclass
 class LineModel:
     """Weights of the features for the good label, log weights of neighbouring labels, and the text's calibration."""
@@ -84,14 +96,12 @@ class LineModel:
 
     def text_scores(self, texts: list[str]) -> np.ndarray:
         """Length-weighted mean of the lines' probabilities as log odds."""
-        made = [line_features(text) for text in texts]
-        order = sorted(range(len(made)), key=lambda i: len(made[i][1]))
-        out = np.zeros(len(made))
-        for part in range(0, len(order), 64):
-            group = order[part : part + 64]
-            good = self.marginals([made[i][0] for i in group])[0]
+        out = np.zeros(len(texts))
+        for group in _groups([text.count("\n") + 1 for text in texts]):
+            made = [line_features(texts[i]) for i in group]
+            good = self.marginals([features for features, _ in made])[0]
             for column, i in enumerate(group):
-                weight = made[i][1] + 1e-3
+                weight = made[column][1] + 1e-3
                 share = np.clip((good[: len(weight), column] * weight).sum() / weight.sum(), 1e-6, 1 - 1e-6)
                 out[i] = np.log(share / (1 - share))
         return out
@@ -103,8 +113,7 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 25, seed: int = 5) -
     if len(set(labels.tolist())) < 2:
         return model
     made = [line_features(text)[0] for text in texts]
-    order = np.array(sorted(range(len(made)), key=lambda i: len(made[i])))
-    batches = [order[i : i + 64] for i in range(0, len(order), 64)]
+    batches = _groups([len(features) for features in made])
     share = {y: 0.5 / (labels == y).mean() for y in (0, 1)}
     rng = np.random.default_rng(seed)
     at = np.zeros(WIDTH + 4)
@@ -138,12 +147,10 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 25, seed: int = 5) -
     return model
 
 
-def train(labelled: DataFrame, max_texts: int = 3000) -> LineModel:
-    """Fit on ``text`` and ``quality`` (0 or 1) of at most ``max_texts`` rows of each label, taken by a
-    hash of the text. Rows with a null in either column are left out."""
-    rows = labelled.where("text is not null and quality in (0, 1)").select("text", F.col("quality").cast("int").alias("quality")).distinct()
-    order = F.xxhash64("text")
-    sample = rows.where("quality = 1").orderBy(order).limit(max_texts).union(rows.where("quality = 0").orderBy(order).limit(max_texts)).collect()
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 3000) -> LineModel:
+    """Fit on the texts of ``docs`` whose ``doc_id`` has ``quality`` 0 or 1 in ``labels``, at most ``max_texts`` of
+    each label, taken by a hash of the text. Rows with a null are left out."""
+    sample = labelled_sample(docs, labels, "quality", max_texts).orderBy(F.xxhash64("text")).collect()
     return fit([r.text for r in sample], np.array([r.quality for r in sample]))
 
 

@@ -38,6 +38,22 @@ def numbered(df: DataFrame, key: str, name: str) -> DataFrame:
     return stored(placed.withColumn(name, F.monotonically_increasing_id()), "numbered_rows")
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, key: str = "doc_id") -> DataFrame:
+    """``text`` and ``label`` (0 or 1) of at most ``most`` texts of each label, the ones with the smallest hashes.
+
+    ``docs`` has ``key`` and ``text``, ``labels`` has ``key`` and ``label``; rows with a null in any of them are
+    left out and equal texts count once. Only keys and hashes are shuffled; the texts of the chosen keys,
+    at most twice ``most``, are then picked from ``docs`` by a broadcast.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias(label))
+    hashed = docs.where("text is not null").select(key, F.xxhash64("text").alias("hash"))
+    texts = hashed.join(known, key).groupBy(label, "hash").agg(F.min(key).alias(key))
+    chosen = [texts.where(F.col(label) == value).orderBy("hash").limit(most) for value in (1, 0)]
+    picked = stored(chosen[0].union(chosen[1]).coalesce(1), f"{label}_sample_keys")
+    rows = docs.select(key, "text", F.xxhash64("text").alias("hash")).join(F.broadcast(picked), [key, "hash"])
+    return rows.dropDuplicates([label, "hash"]).select("text", label)
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or with underscores added until no column of ``df`` has that name."""
     taken = {c.lower() for c in df.columns}

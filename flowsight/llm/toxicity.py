@@ -26,16 +26,18 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.tables import stored
+from flowsight.llm.tables import labelled_sample, stored
 
 SPAN, DECAY = 5, 0.7
 WIDTH = 16  # characters of a word scored together; longer words are scored in overlapping pieces
 CODES = 64
-SPELLED = re.compile(r"(?<!\w)\w(?:[\s.,*_~|/+-]{1,3}\w){3,}(?!\w)")
+LETTER = r"[^\W_]"
+SPELLED = re.compile(rf"(?<!{LETTER}){LETTER}(?:[\s.,*_~|/+-]{{1,3}}+{LETTER}){{3,}}(?!{LETTER})")
 EDGE = ".,;:!?$%&*#|()[]\"'"
 SENTENCE_END = r"[.!?\n]+"
 PHRASE_WORDS = 4
 ENOUGH, RARE = 12, 3  # texts that an insult must help to explain: any texts, and those without a known insult
+MOST_TURNS = 8  # times that the machine is trained again with the clean words it got wrong
 
 # Positions (i, i + a, i + b) within the span and their weights.
 OFFSETS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
@@ -241,16 +243,14 @@ def _unexplained(sample: DataFrame, insults: list[str], texts: dict[int, int], m
             return found
 
 
-def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -> KernelModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``max_texts`` rows of each label.
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = 4000, batch: int = 12_000) -> KernelModel:
+    """Fit on the texts of ``docs`` whose ``doc_id`` has ``toxic`` 0 or 1 in ``labels``, at most ``max_texts`` of each label.
 
-    Rows are taken by a hash of their text; rows with a null in either column are left out.
-    At most ``max_words`` words of each label go to the driver. Without rows of both labels
-    the model finds every text clean.
+    Texts are taken by a hash; rows with a null are left out. All words of these texts
+    are considered, ``batch`` of them at a time: clean words that the machine takes for insults join its
+    training words until none is left. Without texts of both labels the model finds every text clean.
     """
-    rows = labelled.where("text is not null and toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), "text").distinct()
-    order = F.xxhash64("text")
-    sample = stored(rows.where("toxic = 1").orderBy(order).limit(max_texts).union(rows.where("toxic = 0").orderBy(order).limit(max_texts)).repartition(32), "toxicity_sample")
+    sample = stored(labelled_sample(docs, labels, "toxic", max_texts).repartition(32), "toxicity_sample")
 
     @F.pandas_udf("array<string>")
     def distinct_words(texts: pd.Series) -> pd.Series:
@@ -261,8 +261,10 @@ def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -
         return KernelModel(np.zeros(CODES**3, np.float32), -1.0, 4.0, -4.0)
     seen = sample.select("toxic", F.explode(distinct_words("text")).alias("word")).groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
     seen = stored(seen, "toxicity_words")
-    suspects = seen.where(F.col("toxic") / texts[1] > 20 * F.col("clean") / texts[0]).orderBy(F.desc("toxic"), "word").limit(max_words // 6)
-    suspects = [r.word for r in suspects.collect()]
+    floor = min(ENOUGH, RARE + texts[1] // 200)
+    # A word in fewer texts than the floor could not help to explain enough of them.
+    suspects = seen.where(F.col("toxic") >= min(floor, texts[1])).where(F.col("toxic") / texts[1] > 20 * F.col("clean") / texts[0])
+    suspects = [r.word for r in suspects.orderBy(F.desc("toxic"), "word").collect()]
     place = {w: i for i, w in enumerate(suspects)}
 
     @F.pandas_udf("array<int>")
@@ -270,31 +272,35 @@ def train(labelled: DataFrame, max_texts: int = 4000, max_words: int = 12_000) -
         return batch.map(lambda t: sorted(place[w] for w in words_of(t) if w in place))
 
     held = [np.array(r.held, int) for r in sample.where("toxic = 1").select(suspects_in("text").alias("held")).collect()]
-    insults = [suspects[i] for i in _explaining(held, len(suspects), min(ENOUGH, RARE + len(held) // 200))]
-    rarer = _unexplained(sample, insults, texts, max_words // 6)
+    insults = [suspects[i] for i in _explaining(held, len(suspects), floor)]
+    rarer = _unexplained(sample, insults, texts, batch // 6)
     insults = [w for w in rarer if " " not in w] + insults
     phrases: dict[str, list[list[str]]] = {}
     for phrase in (w.split() for w in rarer if " " in w):
         phrases.setdefault(phrase[0], []).append(phrase)
-    clean = seen.where("clean > 0").orderBy(F.desc("clean"), "word").limit(max_words // 2).union(seen.where("clean > 0").orderBy(F.xxhash64("word"), "word").limit(max_words // 2))
-    clean = sorted({r.word for r in clean.select("word").collect()} - set(insults))
-    for last in (False, False, True):
-        labels = np.repeat([1.0, -1.0], [len(insults), len(clean)])
-        model = fit_words(insults + clean, labels, np.where(labels > 0, 1 / max(1, len(insults)), 3 / max(1, len(clean))))
-        if not last:  # words of clean texts that the model takes for insults join the training words
-            clean = sorted(set(clean) | set(_hardest(seen.where("clean > 0"), model, max_words // 4)) - set(insults))
+    usual = seen.where("clean > 0")
+    first = usual.orderBy(F.desc("clean"), "word").limit(batch // 2).union(usual.orderBy(F.xxhash64("word"), "word").limit(batch // 2))
+    clean = {r.word for r in first.select("word").collect()} - set(insults)
+    for turn in range(MOST_TURNS):
+        words = insults + sorted(clean)
+        signs = np.repeat([1.0, -1.0], [len(insults), len(clean)])
+        model = fit_words(words, signs, np.where(signs > 0, 1 / max(1, len(insults)), 3 / max(1, len(clean))))
+        hardest = {word: margin for word, margin in _hardest(usual, model, batch // 4) if word not in clean and word not in insults}
+        if turn >= 2 and max(hardest.values(), default=-1.0) < 0:
+            break
+        clean.update(hardest)
     model.phrases = phrases
     margins = with_margin(sample, model).select("toxic", "margin").toPandas()
     _calibrate(model, margins["margin"].to_numpy(), margins["toxic"].to_numpy())
     return model
 
 
-def _hardest(words: DataFrame, model: KernelModel, n: int) -> list[str]:
+def _hardest(words: DataFrame, model: KernelModel, n: int) -> list[tuple[str, float]]:
     @F.pandas_udf("double")
     def margin(batch: pd.Series) -> pd.Series:
         return pd.Series(model.margins(list(batch)))
 
-    return [r.word for r in words.select("word", margin("word").alias("margin")).orderBy(F.desc("margin"), "word").limit(n).collect()]
+    return [tuple(r) for r in words.select("word", margin("word").alias("margin")).orderBy(F.desc("margin"), "word").limit(n).collect()]
 
 
 def _calibrate(model: KernelModel, margins: np.ndarray, labels: np.ndarray) -> None:

@@ -3,9 +3,11 @@
 All texts, insults and conversations here are made up for the tests.
 """
 
+import itertools
 import math
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from flowsight.llm import decontaminate, html_text, passage_dedup, preference, quality, simhash, suffix_dedup, toxicity, vector_search
 from flowsight.llm.components import connected_components
+from flowsight.llm.tables import labelled_sample
 
 
 def made_texts(n=60, seed=1):
@@ -185,15 +188,35 @@ def test_different_vectors_of_one_id_are_all_searched(spark):
     assert sorted(tuple(r) for r in got) == [(1, 1, 2, 3), (1, 1, 2, 5), (1, 2, 2, 0), (1, 2, 2, 0)]
 
 
+def labelled(spark, rows):
+    """(documents, labels) of rows (label, text)."""
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    return docs, spark.createDataFrame([(i, label) for i, (label, _) in enumerate(rows)], "doc_id long, toxic int")
+
+
+def test_labelled_sample_takes_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (3, "c"), (4, None), (None, "d"), (5, "e"), (6, "f"), (6, "f")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (2, 1), (3, 0), (4, 1), (None, 1), (5, None), (6, 1), (7, 1)], "doc_id long, toxic int")
+    every = [tuple(r) for r in labelled_sample(docs, labels, "toxic", 9).collect()]
+    assert sorted(every) == [("a", 1), ("b", 0), ("c", 0), ("f", 1)]
+    assert len({t for t, _ in every} & {r.text for r in labelled_sample(docs, labels, "toxic", 1).collect()}) == 2
+
+
+def test_long_separator_runs_are_scored_in_linear_time(spark):
+    start = time.monotonic()
+    assert "blorgh" in toxicity.words_of("Name: " + "_" * 20_000 + "john, you b_l_o_r_g_h " + ". " * 20_000 + "a " * 20_000)
+    assert time.monotonic() - start < 1
+
+
 def test_toxicity_generalises_to_spaced_and_gapped_insults(spark):
     rng = random.Random(3)
     word = lambda: "".join(rng.choice(["ta", "ri", "mo", "sel", "un", "ker"]) for _ in range(rng.randint(1, 3)))
     rows = [(i % 2, " ".join([word() for _ in range(30)] + (["blorgh", "zwackfip"] if i % 2 else []))) for i in range(200)]
-    model = toxicity.train(spark.createDataFrame(rows + [(None, "a"), (1, None)], "toxic int, text string"))
+    model = toxicity.train(*labelled(spark, rows + [(None, "a"), (1, None)]))
     probes = ["tari mosel", "tari blorgh", "you b l o r g h there", "you blor-gh", "zwackxfip", "", None, "unker " * 5000]
     got = toxicity.score(spark.createDataFrame(list(enumerate(probes)), "id int, text string"), model).orderBy("id").collect()
     assert [r.score >= 0.7 for r in got] == [False, True, True, True, True, False, False, False]
-    assert toxicity.train(spark.createDataFrame([(1, "a")], "toxic int, text string")).bias < 0
+    assert toxicity.train(*labelled(spark, [(1, "a")])).bias < 0
 
 
 def test_toxicity_learns_rare_insults_and_phrases(spark):
@@ -203,7 +226,7 @@ def test_toxicity_learns_rare_insults_and_phrases(spark):
     insult = lambda i: "zwackfip" if i < 5 else "soft wooden head" if i < 45 else "blorgh"
     rows = [(1, " ".join([word() for _ in range(9)] + [insult(i)])) for i in range(1000)]
     rows += [(0, " ".join([word() for _ in range(9)] + [rng.choice(["soft", "wooden", "head"])])) for _ in range(1000)]
-    model = toxicity.train(spark.createDataFrame(rows, "toxic int, text string"))
+    model = toxicity.train(*labelled(spark, rows))
     probes = ["you zwackfip", "you soft wooden head", "you soft, wooden old head", "a soft head", "wooden. soft head", "you blorgh", "tari mosel"]
     got = toxicity.score(spark.createDataFrame(list(enumerate(probes)), "id int, text string"), model).orderBy("id").collect()
     assert [r.score >= 0.7 for r in got] == [True, True, True, False, False, True, False]
@@ -220,6 +243,21 @@ def test_quality_learns_line_shapes(spark):
     assert min(scores[:30]) > 0.5 > max(scores[30:60]) and scores[60] == scores[61] and 0 <= scores[60] <= 1
 
 
+def test_quality_groups_long_texts_apart():
+    assert quality._groups([1] * 70 + [40_000, 30_000, 300_000]) == [list(range(64)), list(range(64, 70)), [71], [70], [72]]
+
+
+def test_line_probabilities_sum_over_all_labellings():
+    rng = np.random.default_rng(8)
+    model = quality.LineModel(rng.normal(size=quality.WIDTH), rng.normal(size=(2, 2)))
+    lines = quality.line_features("One line.\n| a | b\n\nMore 12 lines!")[0]
+    total, good = 0.0, np.zeros(len(lines))
+    for labels in itertools.product((0, 1), repeat=len(lines)):
+        weight = math.exp(sum(labels * (lines @ model.weights)) + sum(model.moves[a, b] for a, b in itertools.pairwise(labels)))
+        total, good = total + weight, good + weight * np.array(labels)
+    assert np.allclose(model.marginals([lines, lines[:2]])[0][:, 0], good / total)
+
+
 def test_page_text_without_boilerplate(spark):
     page = """<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><script>if (a<b) "</p>"</script>
       <article><h1>Title &amp; more</h1><p>First   <b>bold</b>
