@@ -71,3 +71,9 @@ def stamp_to_utc(c: Column | str) -> Column:
     possible = (stamp != "") & (day <= days_in_month) & (second != "60")
     local = F.make_timestamp_ntz(year, month, day, hour, minute, sec)
     return F.when(possible, local - F.make_dt_interval(F.lit(0), F.lit(0), off_minutes, F.lit(0)))
+
+
+def minutes_since_1970(ts: Column) -> Column:
+    """Whole minutes from 1970 to ``ts``, a bigint; null for a null time."""
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    return days * 1440 + F.hour(ts) * 60 + F.minute(ts)

@@ -211,9 +211,10 @@ def explore_logs(
     dst_ports: object = None,
     src_ips: object = None,
     dst_ips: object = None,
+    interface: str | None = None,
 ) -> DataFrame:
     """The explorer's query: time window, then protocol, action, port and address
-    selections, all ANDed, in the explorer's eight columns plus ``log_id``.
+    selections and the inbound interface, all ANDed, in the explorer's eight columns plus ``log_id``.
 
     Empty selections restrict nothing; rows with a null time, port or address
     never match.
@@ -223,4 +224,6 @@ def explore_logs(
     out = filter_actions(out, actions)
     out = filter_ports(out, src_ports, dst_ports)
     out = filter_addresses(out, src_ips, dst_ips)
+    if interface is not None:
+        out = filter_interface(out, interface)
     return out.select("log_id", *EXPLORER_COLUMNS)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from flowsight.operators import drilldown, explore, ordering
+from flowsight.operators import drilldown, explore, filters, ordering
 from tests.edge_rows import edge_flows, with_copies
 
 D = dt.datetime
@@ -147,3 +149,29 @@ def test_deep_pages_sort_only_rows_near_them(spark):
     grouped = logs.withColumn("g", F.lit(1))
     deep = ordering.page_rows(grouped, [F.col("ts").asc_nulls_last(), F.col("log_id")], 60, 20, ["g"])
     assert [r.log_id for r in deep.orderBy("position").collect()] == [row[2] for row in ordered[1180:1200]]
+
+
+@pytest.mark.parametrize("broadcast", [1_000_000, 0])
+def test_filed_searches_find_what_a_full_comparison_finds(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(explore, "VALUES_PER_BROADCAST", broadcast)
+    rng = random.Random(11)
+    flows = edge_flows(spark).persist()
+    values = {c: [r[0] for r in flows.select(c).distinct().collect()] for c in ("protocol", "action", "src_port", "dst_port", "src_ip", "dst_ip")}
+    moments = [None, D(1960, 1, 1), D(2025, 2, 28, 23, 59), D(2025, 3, 1), D(2025, 3, 1, 10, 0), D(2025, 3, 2, 9, 0), D(2025, 3, 2, 9, 1), D(2090, 1, 1)]
+    pick = lambda column: rng.choice([None, [], None, rng.choices(values[column], k=rng.randint(1, 3)), [values[column][0]] * 2])
+    rows = [(n, rng.choice(moments), rng.choice(moments), *map(pick, values), None) for n in range(120)]
+    searches = _searches(spark, rows)
+    found = explore.search_matches(flows, searches).groupBy("search_id", "log_id").count()
+    want = flows.crossJoin(searches).where(explore.match_condition()).groupBy("search_id", "log_id").count()
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, want.collect())) != []
+
+
+def test_no_searches_find_nothing(spark):
+    assert explore.explore_search(edge_flows(spark), _searches(spark, [])).count() == 0
+
+
+def test_explorer_filters_by_interface(spark):
+    flows = edge_flows(spark)
+    name = flows.where("in_interface is not null").first().in_interface
+    ids = lambda df: sorted(r.log_id for r in df.collect())
+    assert ids(filters.explore_logs(flows, interface=name)) == ids(filters.explore_logs(filters.filter_interface(flows, name))) != []

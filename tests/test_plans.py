@@ -62,7 +62,7 @@ def test_group_limits_apply_before_the_shuffle(spark):
         "dst_ips array<string>, row_cap int",
     )
     plan = _plan(explore.page_search_results(logs, searches, 2, 20))
-    assert "WindowGroupLimit" in plan and "BroadcastNestedLoopJoin" in plan
+    assert "WindowGroupLimit" in plan and "NestedLoop" not in plan
 
 
 def test_parsing_uses_no_python(spark):
@@ -90,13 +90,13 @@ def test_bounded_searches_prune_days(spark):
         "actions array<string>, src_ports array<int>, dst_ports array<int>, src_ips array<string>, "
         "dst_ips array<string>, row_cap int",
     )
-    matches = explore.search_matches(logs, searches)
+    matches = explore.stored_matches(spark, logs.inputFiles()[0].rsplit("/log_date=", 1)[0], searches)
     plan = _plan(matches)
     assert "log_date" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert sorted(r.log_id for r in matches.collect()) == [6, 7, 8, 9]
 
 
-def test_drilldown_filters_flows_by_broadcast_and_explorer_broadcasts_searches(spark):
+def test_drilldowns_and_searches_join_by_equality(spark):
     logs = _store(spark)
     requests = spark.createDataFrame(
         [(1, "10.70.0.2", None, None, dt.datetime(2025, 4, 1))],
@@ -115,5 +115,5 @@ def test_drilldown_filters_flows_by_broadcast_and_explorer_broadcasts_searches(s
         "actions array<string>, src_ports array<int>, dst_ports array<int>, src_ips array<string>, "
         "dst_ips array<string>, row_cap int",
     )
-    plan = _plan(explore.search_matches(logs, searches))
-    assert "BroadcastNestedLoopJoin BuildRight" in plan
+    for pairs in (explore.search_matches(logs, searches), explore.cascading_facets(logs, searches)):
+        assert "BroadcastHashJoin" in _plan(pairs) and "NestedLoop" not in _plan(pairs)
