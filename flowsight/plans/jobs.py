@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from flowsight.functions.addresses import HOME_NETWORKS
 from flowsight.operators import drilldown, explore, filters, ordering, ranking, reports
-from flowsight.operators import anomaly, listings, scans
+from flowsight.operators import anomaly, incidents, listings, scans
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
 from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA
 from flowsight.session import ensure_utc, new_run_dir, spread
-from flowsight.sources import export
+from flowsight.sources import export, upkeep
 from flowsight.sources.lines import parse_lines, rejected_lines as rejected
 from flowsight.sources.store import read_flows, read_log_table, read_table, write_log_table
 
@@ -450,3 +450,32 @@ def interface_search(spark: SparkSession, folder: str) -> DataFrame:
     flows = filters.filter_interface(_flows(spark, folder), "eth1")
     columns = ("search_id", "log_id", *EXPLORER_COLUMNS, "in_interface")
     return explore.search_matches(flows, _searches(spark, folder)).select(*columns)
+
+
+# --- incidents and upkeep ---------------------------------------------------------
+
+
+def attack_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every source's denied flows as episodes with more than 30 quiet minutes between them."""
+    return incidents.attack_episodes(_flows(spark, folder))
+
+
+def denied_then_permitted(spark: SparkSession, folder: str) -> DataFrame:
+    """Sources that were first denied on a service and later let through to it."""
+    return incidents.denied_then_permitted(_flows(spark, folder))
+
+
+def rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of firewall rules that decided differently on the same kind of connection."""
+    return incidents.rule_conflicts(_flows(spark, folder))
+
+
+def audit_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, rejected lines and period of every raw log file, and the file that it repeats."""
+    ensure_utc(spark)
+    return upkeep.audit_log_files(spread(read_table(spark, folder, "fw_lines"), "file_name", "line_no"))
+
+
+def deduplicate_flow_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow log without rows stored again, written as a day-partitioned store."""
+    return upkeep.write_clean_store(spark, _flows(spark, folder), new_run_dir(spark, "clean_store"))
