@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowsight.operators import profile, ranking
-from flowsight.sources.lines import parse_logs, rejected_lines
+from flowsight.sources.lines import parse_logs, read_raw_logs, rejected_lines
 from flowsight.streaming import ingest
 
 LINE = "{ts}\t{src}\t10.0.0.1\tTCP\t4000\t{port}\t1\t{action}\teth0\twan0\r"
@@ -68,19 +68,52 @@ def test_live_profile_and_top_denied_equal_batch(spark):
     landing = f"{run}/landing"
     files = {"a.log": _file_lines(50, 2, 0), "b.log": _file_lines(50, 3, 2)}
     _deliver(landing, "a.log", files["a.log"])
-    for name, start in (("profile", ingest.start_live_profile), ("top", ingest.start_live_top_denied)):
+    for name, start in (("profile", ingest.start_live_profile), ("top", ingest.start_live_denies)):
         query = start(spark, landing, f"{run}/{name}", f"{run}/checkpoints/{name}", available_now=False, interval="1 second")
         query.processAllAvailable()
         query.stop()
     _deliver(landing, "b.log", files["b.log"])
-    for name, start in (("profile", ingest.start_live_profile), ("top", ingest.start_live_top_denied)):
+    for name, start in (("profile", ingest.start_live_profile), ("top", ingest.start_live_denies)):
         query = start(spark, landing, f"{run}/{name}", f"{run}/checkpoints/{name}", available_now=False, interval="1 second")
         query.processAllAvailable()
         query.stop()
     flows = parse_logs(_as_lines(spark, files))
     want = profile.source_profile(flows)
-    live = ingest.read_live_table(spark, f"{run}/profile")
+    live = ingest.read_live_profile(spark, f"{run}/profile")
     assert live.exceptAll(want).count() == 0 and want.exceptAll(live).count() == 0
-    top = [tuple(r) for r in ingest.read_live_table(spark, f"{run}/top").orderBy("rank").collect()]
+    top = [tuple(r) for r in ingest.read_top_denied(spark, f"{run}/top").orderBy("rank").collect()]
     denied = flows.where(F.col("action") == "DENY").groupBy("src_ip").agg(F.count(F.lit(1)).alias("denies"))
     assert top == [tuple(r) for r in ranking.top_rows(denied, "denies", 5).orderBy("rank").collect()]
+
+
+def test_scan_alerts_ignore_order_and_repeats(spark):
+    line = lambda day, src, port, action="DENY": LINE.format(ts=f"2025-03-{day:02d}T10:{port:02d}:00", src=src, port=port, action=action)
+    files = {
+        "1": [line(2, "10.0.0.8", port) for port in (1, 2, 3)] + [line(2, "10.0.0.9", port) for port in range(4)],
+        "2": [line(2, "10.0.0.8", port) for port in (3, 4, 5)] + [line(3, "10.0.0.8", 6), line(2, "10.0.0.9", 9, "PERMIT"), "junk"],
+        "3": [line(1, "10.0.0.7", port) for port in range(7)],
+    }
+    files["1.1"] = files["1"]
+    want = [("10.0.0.7", dt.date(2025, 3, 1), 7, 0, 6), ("10.0.0.8", dt.date(2025, 3, 2), 5, 1, 5)]
+    for order in (["1", "2", "3", "1.1"], ["1.1", "3", "2", "1"]):
+        run = tempfile.mkdtemp(prefix="flowsight-alerts-")
+        for deliveries in (order[:1], order[1:]):
+            for name in deliveries:
+                _deliver(f"{run}/landing", name, files[name])
+            ingest.start_scan_alerts(spark, f"{run}/landing", f"{run}/alerts", f"{run}/checkpoint").awaitTermination()
+        got = sorted(tuple(r) for r in ingest.read_scan_alerts(spark, f"{run}/alerts").collect())
+        assert [(src, day, n, first.minute, last.minute) for src, day, n, first, last in got] == want
+
+
+def test_live_tables_without_lines_are_empty(spark):
+    run = tempfile.mkdtemp(prefix="flowsight-empty-")
+    for read in (ingest.read_live_profile, ingest.read_top_denied, ingest.read_scan_alerts, ingest.read_store, ingest.read_quarantine):
+        assert read(spark, f"{run}/none").count() == 0
+
+
+def test_files_of_one_name_keep_their_own_line_numbers(spark):
+    run = tempfile.mkdtemp(prefix="flowsight-names-")
+    for folder in ("one", "two"):
+        _deliver(f"{run}/{folder}", "fw.log", [f"{folder} {n}" for n in (1, 2, 3)])
+    got = sorted((r.value, r.file_name, r.line_no) for r in read_raw_logs(spark, f"{run}/*").collect())
+    assert got == [(f"{folder} {n}", "fw.log", n) for folder in ("one", "two") for n in (1, 2, 3)]
