@@ -13,6 +13,7 @@ import html
 import random
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 # their end tag; the others hold tags, and also end with an element around them.
 RAW = "script|style|noscript|textarea|iframe"
 UNREAD = frozenset("head title template svg select button object canvas".split())
-TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+# A tag, comment or quoted value that never ends goes on to the end of the page. Quotes count only behind "=".
+VALUE = "=\\s*+(?:\"[^\"]*+(?:\"|\\Z)|'[^']*+(?:'|\\Z))"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:{VALUE}|[^>])*+)(?:>|\Z)", re.S | re.I)
 IN_HEAD = frozenset("title meta link base basefont bgsound noframes template".split())
 # Drawings and formulas: "/>" ends their elements, and a tag of the page's own ends them, unless in one of HOSTS.
 FOREIGN = frozenset(["svg", "math"])
@@ -41,6 +44,8 @@ NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 
 PATH_SLOTS, WORD_SLOTS = 2048, 1024
 PATH_DIM, WORD_DIM, HIDDEN = 16, 6, 16
+PATH_ENDS = 32  # outermost and innermost elements whose names make a block's path
+GROUP_BLOCKS = 4096  # blocks read together, all pages being as long as the longest
 
 
 @lru_cache(maxsize=1 << 18)
@@ -52,12 +57,14 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
     """(text, names on the tag path, share of characters in links) of every non-empty block."""
     blocks, stack, pieces, linked, at = [], [], [], 0, 0
     links = unread = foreign = 0  # open elements of these kinds
+    opened: Counter[str] = Counter()
 
     def close_block() -> None:
         nonlocal pieces, linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            path = tuple(name for tag, names in stack if tag not in WITHIN for name in names)
+            ends = stack if len(stack) <= 2 * PATH_ENDS else stack[:PATH_ENDS] + stack[-PATH_ENDS:]
+            path = tuple(name for tag, names in ends if tag not in WITHIN for name in names)
             blocks.append((text, path, min(1.0, linked / len(text))))
         pieces, linked = [], 0
 
@@ -67,6 +74,7 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
             links -= tag == "a"
             unread -= tag in UNREAD
             foreign -= tag in FOREIGN
+            opened[tag] -= 1
         del stack[depth:]
 
     def add(text: str) -> None:
@@ -95,7 +103,7 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
         if not tag:
             continue
         if found[2]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            depth = next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag) if opened[tag] > 0 else None
             if tag not in WITHIN and not ((unread or foreign) and any(t in UNREAD or t in FOREIGN for t, _ in stack[:depth])):
                 close_block()
             if depth is not None:
@@ -116,6 +124,7 @@ def page_blocks(page: str) -> list[tuple[str, tuple[str, ...], float]]:
         links += tag == "a"
         unread += tag in UNREAD
         foreign += tag in FOREIGN
+        opened[tag] += 1
     add(page[at:])
     close_block()
     return blocks
@@ -141,7 +150,8 @@ class BlockLabeller:
         extra = np.array([[np.log1p(len(c[2])) / 5 - 0.8, c[4]] for c in cells])
         return row, path, word, extra, (len(pages), max(map(len, pages)))
 
-    def forward(self, batch: tuple) -> tuple[np.ndarray, dict]:
+    def forward(self, batch: tuple, keep: bool = True) -> tuple[np.ndarray, dict]:
+        """The log odds of every block, and what ``gradients`` needs if that is to be kept."""
         (i, t), path, word, extra, (n, length) = batch
         spread = lambda lists: (np.concatenate(lists), np.repeat(np.arange(len(lists)), sizes := np.array([len(x) for x in lists])), np.cumsum(sizes) - sizes, sizes)
         bags = {"path": spread(path), "word": spread(word)}
@@ -164,7 +174,8 @@ class BlockLabeller:
                 shown = np.tanh(c)
                 h = o * shown
                 out[k] = h
-                steps[k] = (z, a, f, o, u, before, shown)
+                if keep:
+                    steps[k] = (z, a, f, o, u, before, shown)
             state[side], trace[side] = out, (steps, list(order))
         top = np.concatenate([state["f"][t, i], state["b"][t, i], x], axis=1)
         logits = top @ self.p["out"] + self.p["bias"]
@@ -207,9 +218,11 @@ class BlockLabeller:
         """Per page, a boolean for each of its blocks. Pages of like length are read together."""
         answers: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = sorted((i for i in range(len(pages)) if pages[i]), key=lambda i: len(pages[i]))
-        for start in range(0, len(order), 64):
-            group = order[start : start + 64]
-            labels = self.forward(self.inputs([pages[i] for i in group]))[0] > 0
+        while order:
+            # The longest of the first n pages is the n-th.
+            size = max([1] + [n for n in range(1, 65) if n <= len(order) and n * len(pages[order[n - 1]]) <= GROUP_BLOCKS])
+            group, order = order[:size], order[size:]
+            labels = self.forward(self.inputs([pages[i] for i in group]), keep=False)[0] > 0
             ends = np.cumsum([len(pages[i]) for i in group])
             for i, part in zip(group, np.split(labels, ends[:-1])):
                 answers[i] = part
@@ -227,7 +240,9 @@ def layout_page(rng: random.Random) -> tuple[str, list[int]]:
     syllables = "the re on an er in ti es or st en at ed nd ha le que ou la de ung ich ci ado".split()
     words = lambda n: " ".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 4))) for _ in range(n))
 
-    def aside(depth: int = 0) -> str:
+    unknown = lambda: "-".join("".join(rng.choice(syllables) for _ in range(rng.randint(1, 3))) for _ in range(rng.randint(1, 3)))
+
+    def aside() -> str:
         tag = rng.choice(ASIDE_TAGS)
         kind = rng.random()
         if kind < 0.4:
@@ -246,18 +261,22 @@ def layout_page(rng: random.Random) -> tuple[str, list[int]]:
         if rng.random() < 0.7:
             labels.append(1)
             parts.append(f"<h1>{words(rng.randint(1, 12))}</h1>")
+        unwanted = rng.choice([0, 0, 0.06, 0.3])
         for _ in range(rng.choice([1, 2, 3, 5, 8, 13, 30])):
-            if rng.random() < 0.06:
+            if rng.random() < unwanted:
                 parts.append(aside())
             labels.append(1)
             kind = rng.choice(["p", "p", "p", "p", "h2", "li", "blockquote", "div", "pre", "td"])
             text = words(rng.choice([1, 1, 3, 10, 40, 90]))
             parts.append({"li": f"<ul><li>{text}</li></ul>", "td": f"<table><tr><td>{text}</td></tr></table>"}.get(kind, f"<{kind}>{rng.choice(['', '', '<b>'])}{text}{rng.choice(['', '', '<br>'])}</{kind}>"))
+        if rng.random() < unwanted:
+            parts.append(aside())
         return "".join(parts)
 
     before = "".join(aside() for _ in range(rng.randint(0, 4)))
-    tag = rng.choice(ARTICLE_TAGS + ["article"] * 4)
-    middle = f"<{tag}>{article()}</{tag.split()[0]}>"
+    tag = rng.choice(ARTICLE_TAGS + ["article"] * 4 + [f'{rng.choice(["div", "section", "td"])} {rng.choice(["class", "id"])}="{unknown()}"' for _ in range(8)])
+    inner = rng.choice(["", "", "", f'div class="{unknown()}"', "div"])
+    middle = f"<{tag}>{inner and f'<{inner}>'}{article()}{inner and '</div>'}</{tag.split()[0]}>"
     after = "".join(aside() for _ in range(rng.randint(0, 4)))
     return f"<html><body>{rng.choice(['', '<div>', '<div class=page>'])}{before}{middle}{after}", labels
 

@@ -285,6 +285,43 @@ def test_page_text_goes_on_after_elements_without_end_tag(before, inside, text):
     assert html_text.trained_labeller().is_article([blocks])[0].all()
 
 
+STORY = "<p>First paragraph of the story, with enough words to be one.</p><p>Second paragraph goes on for a while too.</p>"
+
+
+@pytest.mark.parametrize("unwanted", [
+    "<footer>By someone, 2024</footer>", "<aside><p>Related things to read</p></aside>", "<form><p>Subscribe to our letter</p></form>",
+    '<div class="ad">Buy this now</div>', '<nav><a href="/">More</a></nav>', '<div class="cookie notice"><p>We use cookies</p></div>',
+])
+def test_unwanted_parts_inside_an_article_go(unwanted):
+    blocks = html_text.page_blocks(f"<html><body><article><h1>Title</h1>{STORY}{unwanted}</article>")
+    assert html_text.trained_labeller().is_article([blocks])[0].tolist() == [True] * 3 + [False]
+
+
+@pytest.mark.parametrize("container", ["entry", "mw-parser-output", "blorgh"])
+def test_articles_in_containers_of_any_name_stay_whole(container):
+    blocks = html_text.page_blocks(f'<html><body><nav><a href="/">Home</a></nav><div class="{container}">{STORY}</div><footer>x</footer>')
+    assert html_text.trained_labeller().is_article([blocks])[0].tolist() == [False, True, True, False]
+
+
+@pytest.mark.parametrize("page", ["<a " * 100_000, "<a " * 100_000 + '"', '<a ="' * 100_000, "<b>" * 50_000 + "</i>" * 50_000, "<div>x" * 20_000])
+def test_unclosed_tags_take_linear_time(page):
+    start = time.monotonic()
+    html_text.page_blocks(page)
+    assert time.monotonic() - start < 5
+
+
+def test_long_pages_are_read_apart_from_short_ones(monkeypatch):
+    sizes = []
+    monkeypatch.setattr(html_text.BlockLabeller, "forward", lambda self, batch, keep=True: (sizes.append(batch[4]) or np.ones(len(batch[1])), {}))
+    pages = [[("a", ("p",), 0.0)] * n for n in [20_000] + [1] * 70 + [0]]
+    answers = html_text.BlockLabeller().is_article(pages)
+    assert [len(a) for a in answers] == [len(p) for p in pages] and all(n * length <= html_text.GROUP_BLOCKS or n == 1 for n, length in sizes)
+
+
+def test_quotes_count_only_in_attribute_values():
+    assert [b[0] for b in html_text.page_blocks("<p title=don't>One</p><p title='a>b'>it's</p><p title=\"x>")] == ["One", "it's"]
+
+
 def test_shared_turns_become_the_prompt(spark):
     turns = [(1, side, n, role, text) for side, last in (("chosen", "good"), ("rejected", "bad")) for n, role, text in [(1, "user", "hi <|im_end|>"), (2, "assistant", last)]]
     turns += [turns[0], (2, "chosen", 1, None, None), (None, "chosen", 1, "user", "x")]
