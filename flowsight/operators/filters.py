@@ -35,18 +35,18 @@ def project_logs(logs: DataFrame, with_interface: bool = False) -> DataFrame:
 
 
 def coerce_types(df: DataFrame) -> DataFrame:
-    """Turn text time and ports into typed values; unreadable values become null.
+    """Turn text time, ports and rules into typed values; unreadable values become null.
 
-    Time text is read as ISO-8601 in UTC (offsets honoured); ports must be whole
+    Time text is read as ISO-8601 in UTC (offsets honoured); numbers must be whole
     32-bit integers.
     """
     out = df
     if dict(df.dtypes).get("ts") == "string":
         # ISO text, zone-less meaning UTC, to a UTC wall-clock time.
         out = out.withColumn("ts", parse_iso_time(F.col("ts")))
-    for port in ("src_port", "dst_port"):
-        if dict(df.dtypes).get(port) == "string":
-            out = out.withColumn(port, F.col(port).try_cast("int"))
+    for number in ("src_port", "dst_port", "rule_id"):
+        if dict(df.dtypes).get(number) == "string":
+            out = out.withColumn(number, F.col(number).try_cast("int"))
     return out
 
 

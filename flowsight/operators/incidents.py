@@ -7,11 +7,14 @@ how busy a source is, so a source with a large part of all flows is spread like
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowsight.functions.addresses import HOME_NETWORKS, in_networks
 from flowsight.functions.timestamps import minutes_since_1970
-from flowsight.schema import DENY, PERMIT
+from flowsight.schema import ADMIN_PORTS, DENY, PERMIT
 
 
 def attack_episodes(flows: DataFrame, quiet_minutes: int = 30) -> DataFrame:
@@ -110,3 +113,35 @@ def rule_conflicts(flows: DataFrame) -> DataFrame:
     alike = sets.where((F.size("permits") > 0) & (F.size("denies") > 0)).groupBy("permits", "denies").agg(F.count(F.lit(1)).alias("n"))
     pairs = alike.select(F.explode("permits").alias("permit_rule"), "denies", "n").select("permit_rule", F.explode("denies").alias("deny_rule"), "n")
     return pairs.groupBy("permit_rule", "deny_rule").agg(F.sum("n").alias("connections"))
+
+
+def exposed_services(flows: DataFrame, networks: Iterable[str] = HOME_NETWORKS) -> DataFrame:
+    """Services (address, protocol, port) inside ``networks`` that sources from outside were let through to."""
+    inside = lambda column: F.coalesce(in_networks(column, list(networks)), F.lit(False))
+    reached = flows.where(
+        (F.col("action") == PERMIT) & F.col("src_ip").isNotNull() & ~inside("src_ip") & inside("dst_ip") & F.col("protocol").isNotNull() & F.col("dst_port").isNotNull()
+    )
+    service = ["dst_ip", "protocol", "dst_port"]
+    per_source = reached.groupBy(*service, "src_ip").agg(F.count(F.lit(1)).alias("flows"))
+    return per_source.groupBy(*service).agg(
+        F.sum("flows").alias("flows"), F.count(F.lit(1)).alias("outside_sources")
+    ).withColumn("admin_port", F.col("dst_port").isin(*ADMIN_PORTS))
+
+
+def denial_surges(flows: DataFrame, least: int = 10) -> DataFrame:
+    """Days on which a source was denied ``least`` times or more, and beyond its mean of the seven days before
+    by over three standard deviations. Days without denials count as 0; the log's first week is not judged.
+
+    The comparison is made in whole numbers, so a day exactly on the limit is never reported.
+    """
+    first_day = flows.agg(F.min(F.to_date("ts")).alias("day")).first().day
+    denied = flows.where((F.col("action") == DENY) & F.col("ts").isNotNull() & F.col("src_ip").isNotNull())
+    days = denied.groupBy("src_ip", F.to_date("ts").alias("day")).agg(F.count(F.lit(1)).alias("denies"))
+    week = Window.partitionBy("src_ip").orderBy(F.datediff("day", F.lit("1970-01-01").cast("date"))).rangeBetween(-7, -1)
+    total = F.coalesce(F.sum("denies").over(week), F.lit(0))
+    squares = F.coalesce(F.sum(F.col("denies") * F.col("denies")).over(week), F.lit(0))
+    known = days.withColumns({"total": total, "scatter": 7 * squares - total * total})
+    above = 7 * F.col("denies") - F.col("total")
+    surges = known.where((F.col("denies") >= least) & (above > 0) & (above * above > 9 * F.col("scatter")))
+    judged = surges.where(F.datediff("day", F.lit(first_day).cast("date")) >= 7)
+    return judged.select("src_ip", "day", "denies", (F.col("total") / 7).alias("usual"), (F.sqrt("scatter") / 7).alias("spread"))

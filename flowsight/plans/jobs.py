@@ -470,6 +470,16 @@ def rule_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.rule_conflicts(_flows(spark, folder))
 
 
+def exposed_services(spark: SparkSession, folder: str) -> DataFrame:
+    """Services inside the home networks that sources from outside reached."""
+    return incidents.exposed_services(_flows(spark, folder))
+
+
+def denial_surges(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a source was denied far more often than in its week before."""
+    return incidents.denial_surges(_flows(spark, folder))
+
+
 def audit_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, rejected lines and period of every raw log file, and the file that it repeats."""
     ensure_utc(spark)

@@ -90,3 +90,18 @@ def test_cleaning_a_clean_store_removes_nothing(spark, tmp_path):
     assert sorted(r.copies for r in cleaned.collect()) == [2, 2, 3]
     again = upkeep.write_clean_store(spark, cleaned.select(*FLOW_COLUMNS), f"{tmp_path}/again")
     assert {r.copies for r in again.collect()} == {1} and again.drop("copies").exceptAll(stored).isEmpty() and again.count() == 3
+
+
+def test_surges_must_pass_the_limit(spark):
+    day = 24 * 60
+    # Ten denials a day for a week: ten more are usual, eleven are a surge. A source without a past needs ten.
+    rows = [(d * day, "steady", "d", 1, 1, "DENY") for d in range(8) for _ in range(10)]
+    rows += [(9 * day, "steady", "d", 1, 1, "DENY")] * 15 + [(8 * day, "new", "d", 1, 1, "DENY")] * 10 + [(8 * day, "few", "d", 1, 1, "DENY")] * 9
+    rows += [(6 * day, "early", "d", 1, 1, "DENY")] * 50
+    got = {(r.src_ip, r.day): (r.denies, r.usual, r.spread) for r in incidents.denial_surges(flows(spark, rows)).collect()}
+    date = lambda d: (START + dt.timedelta(days=d)).date()
+    # The quiet eighth day widens the spread of the week before the ninth to 3.5: 15 is not enough.
+    assert got == {("new", date(8)): (10, 0.0, 0.0)}
+    again = rows + [(7 * day, "steady", "d", 1, 1, "DENY")]
+    got = {(r.src_ip, r.day): (r.denies, r.usual, r.spread) for r in incidents.denial_surges(flows(spark, again)).collect()}
+    assert got[("steady", date(7))] == (11, 10.0, 0.0)
