@@ -9,12 +9,14 @@ output folder (see ``flowsight.session``) and return what they read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowsight.functions.addresses import HOME_NETWORKS
 from flowsight.operators import drilldown, explore, filters, ordering, ranking, reports
-from flowsight.operators import anomaly, incidents, listings, scans
+from flowsight.operators import addresses, anomaly, incidents, listings, scans
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
 from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA
@@ -480,6 +482,31 @@ def denial_surges(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.denial_surges(_flows(spark, folder))
 
 
+def find_beacons(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections that return at regular intervals, as malware calling home does."""
+    return incidents.find_beacons(_flows(spark, folder))
+
+
+def peak_attack_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """For each destination the hour in which most different sources were denied on it."""
+    return incidents.peak_attack_hours(_flows(spark, folder))
+
+
+def build_blocklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest networks that cover every outside attacker and no other source, also written as a text list."""
+    return addresses.write_blocklist(_flows(spark, folder), new_run_dir(spark, "blocklist"))
+
+
+def pseudonymise_flow_store(spark: SparkSession, folder: str) -> DataFrame:
+    """The flow log with pseudonyms for addresses, written as a store to share; returns the key table.
+
+    The secret comes from ``spark.flowsight.pseudonym.secret``. Without one, every run makes its own
+    and no later run can repeat its pseudonyms.
+    """
+    secret = spark.conf.get("spark.flowsight.pseudonym.secret", None) or secrets.token_hex(32)
+    return addresses.write_shared_log(_flows(spark, folder), new_run_dir(spark, "shared_log"), secret)
+
+
 def audit_log_files(spark: SparkSession, folder: str) -> DataFrame:
     """Lines, rejected lines and period of every raw log file, and the file that it repeats."""
     ensure_utc(spark)

@@ -105,3 +105,29 @@ def test_surges_must_pass_the_limit(spark):
     again = rows + [(7 * day, "steady", "d", 1, 1, "DENY")]
     got = {(r.src_ip, r.day): (r.denies, r.usual, r.spread) for r in incidents.denial_surges(flows(spark, again)).collect()}
     assert got[("steady", date(7))] == (11, 10.0, 0.0)
+
+
+def test_beacons_are_timed_across_hours(spark):
+    steady = [(m, "a", "d", 443, 1, "PERMIT") for m in range(0, 20 * 45, 45)]
+    # Gaps of 100 minutes, of 90 and 110 (just regular), and of 111 and 600.
+    moments = [0]
+    for gap in [100, 90, 110, 100, 111, 600, 100, 100, 100, 90]:
+        moments.append(moments[-1] + gap)
+    rows = steady + steady[:5] + [(m, "b", "d", 1, 1, "PERMIT") for m in moments] + [(m, "few", "d", 1, 1, "PERMIT") for m in range(9)]
+    rows += [(1, "a", "d", 443, 1, "DENY"), (None, "a", "d", 443, 1, "PERMIT"), (2, "a", "d", None, 1, "PERMIT")]
+    got = {r.src_ip: (r.contacts, r.first_seen, r.last_seen, r.usual_gap, r.regular_gaps) for r in incidents.find_beacons(flows(spark, rows)).collect()}
+    at = lambda minutes: START + dt.timedelta(minutes=minutes)
+    assert got == {"a": (20, START, at(19 * 45), 2700.0, 19), "b": (11, START, at(moments[-1]), 6000.0, 8)}
+
+
+def test_peak_hours_match_plain_python(spark):
+    rng = random.Random(11)
+    rows = [(rng.choice([None, rng.randrange(0, 400, 5), rng.randrange(0, 400, 60)]), rng.choice(["a", "b", "c", "e", "f", None]), rng.choice("xyz"), rng.choice([1, 2, None]), 1, rng.choice(["DENY", "DENY", "PERMIT"])) for _ in range(250)]
+    want = {}
+    for target in "xyz":
+        own = [r for r in rows if r[2] == target and r[0] is not None and r[1] is not None and r[5] == "DENY"]
+        hour = lambda begin: [r for r in own if begin <= r[0] < begin + 60]
+        peak = min({r[0] for r in own}, key=lambda begin: (-len({r[1] for r in hour(begin)}), begin))
+        want[target] = (START + dt.timedelta(minutes=peak), len({r[1] for r in hour(peak)}), len(hour(peak)), len({r[3] for r in hour(peak)} - {None}))
+    got = {r.dst_ip: tuple(r)[1:] for r in incidents.peak_attack_hours(flows(spark, rows)).collect()}
+    assert got == want
