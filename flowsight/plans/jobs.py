@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowsight.functions.addresses import HOME_NETWORKS
 from flowsight.operators import drilldown, explore, filters, ordering, ranking, reports
-from flowsight.operators import addresses, anomaly, incidents, listings, scans
+from flowsight.operators import addresses, anomaly, incidents, intrusion, listings, scans
 from flowsight.operators import profile as profiles
 from flowsight.plans.dashboard import dashboard_boards, store_profile
 from flowsight.schema import EXPLORER_COLUMNS, FLOW_COLUMNS, FLOW_SCHEMA
@@ -492,6 +492,12 @@ def peak_attack_hours(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.peak_attack_hours(_flows(spark, folder))
 
 
+def trace_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that an intruder could have reached from each watched source, directly or through other hosts, and when."""
+    watched = read_table(spark, folder, "watch_requests")
+    return intrusion.trace_spread(_flows(spark, folder), watched, new_run_dir(spark, "spread"))
+
+
 def build_blocklist(spark: SparkSession, folder: str) -> DataFrame:
     """The fewest networks that cover every outside attacker and no other source, also written as a text list."""
     return addresses.write_blocklist(_flows(spark, folder), new_run_dir(spark, "blocklist"))
