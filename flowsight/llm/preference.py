@@ -35,10 +35,10 @@ def preference_rows(turns: DataFrame, key: str = "pair_id") -> DataFrame:
 
     ``turns`` has ``key``, ``side`` ("chosen" or "rejected"), ``turn``, ``role`` and ``text``. Turns
     go by number, then role and text; repeated rows count once. A null role is a user's and a
-    null text is empty. A pair without one of its sides has an empty completion there and an empty
+    null text is empty. Each task drops the repeats among its own rows before a pair is brought together. A pair without one of its sides has an empty completion there and an empty
     prompt. Rows with a null key are left out.
     """
-    side = lambda name: F.array_distinct(F.sort_array(F.collect_list(F.when(F.col("side") == name, F.struct("turn", "role", "text")))))
+    side = lambda name: F.sort_array(F.collect_set(F.when(F.col("side") == name, F.struct("turn", "role", "text"))))
     pairs = turns.where(F.col(key).isNotNull()).groupBy(key).agg(side("chosen").alias("a"), side("rejected").alias("b"))
     same = F.zip_with("a", "b", lambda x, y: F.coalesce(x.isNotNull() & y.isNotNull() & x["role"].eqNullSafe(y["role"]) & x["text"].eqNullSafe(y["text"]), F.lit(False)))
     first_difference = F.array_position(same, False).cast("int")
