@@ -20,11 +20,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowsight.llm.suffix_dedup import runs_of_lowest
+from flowsight.llm.suffix_dedup import merge_copies, runs_of_lowest
 from flowsight.llm.tables import free_name, numbered, slices, stored
 
 PIECE_WORDS = 4
-CROWD = 10_000  # from so many snippets of one hash on, equal ones are merged before they are gathered
+CROWD = 1000  # from so many snippets of one hash on, equal ones are merged before they are gathered
 GATHERED = 10_000  # different snippets of one hash that a task holds at most
 TASK_SNIPPETS = 50_000
 FACTOR = 0x9E3779B97F4A7C15
@@ -95,17 +95,9 @@ def _task_spans(pdf: pd.DataFrame, window: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["key", "start", "end"]).astype("int64")
 
 
-def merge_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Snippets (hash, key, start, snippet) that an earlier document has too, and the others with ``n``, how many of those share their hash."""
-    pieces = pieces.withColumn("content", F.xxhash64("snippet", "hash"))
-    merged = pieces.join(pieces.groupBy("content").agg(F.min("key").alias("low")), "content")
-    single = stored(merged.where("key = low").select("hash", "key", "start", "snippet"), "distinct_passages")
-    return merged.where("key > low"), single.join(single.groupBy("hash").agg(F.count("*").alias("n")), "hash")
-
-
 def _crowded_spans(single: DataFrame, window: int) -> DataFrame:
     """Word spans to remove in different snippets (hash, key, start, snippet), too many of a hash for one task."""
-    earliest = single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot"))
+    earliest = stored(single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot")), "earliest_passages")
 
     @F.pandas_udf("array<struct<at int, string binary>>")
     def compare(text: pd.Series, pilot: pd.Series, same_document: pd.Series) -> pd.Series:
@@ -122,7 +114,7 @@ def _crowded_spans(single: DataFrame, window: int) -> DataFrame:
 
     others = single.join(earliest, "hash").where("key > pilot.key or start > pilot.start")
     strings = stored(others.select("key", "start", F.explode(compare("snippet", "pilot.snippet", F.col("key") == F.col("pilot.key"))).alias("w")).select("key", (F.col("start") + F.col("w.at")).alias("start"), F.xxhash64("w.string").alias("string"), F.col("w.string").isNull().alias("known")), "compared_passages")
-    again = strings.where("not known").groupBy("string").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    again = stored(strings.where("not known").groupBy("string").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low < high"), "repeated_strings")
     later = strings.where("not known").join(again, "string").where("key > low")
     return strings.where("known").select("key", "start", F.col("start") + window).union(later.select("key", "start", F.col("start") + window))
 
@@ -136,7 +128,8 @@ def repeated_passages(keyed: DataFrame, window: int) -> DataFrame:
             yield pd.Series([_filed(text_words(t), window)[0].view(np.int64) for t in batch])
 
     runs = keyed.select("key", F.explode(filed("text")).alias("hash"))
-    again = runs.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).where("low < high").select("hash", (F.col("n") > CROWD).alias("crowded"))
+    again = runs.groupBy("hash").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")).where("low < high")
+    again = stored(again.select("hash", (F.col("n") > CROWD).alias("crowded")), "shared_hashes")
     wanted = runs.join(again, "hash").groupBy("key").agg(F.collect_set(F.when(~F.col("crowded"), F.col("hash"))).alias("few"), F.collect_set(F.when(F.col("crowded"), F.col("hash"))).alias("many"))
 
     @F.pandas_udf("array<struct<hash long, start long, snippet binary, crowded boolean>>")
@@ -154,12 +147,12 @@ def repeated_passages(keyed: DataFrame, window: int) -> DataFrame:
 
     pieces = keyed.join(wanted, "key").select("key", F.explode(cut("text", "few", "many")).alias("p")).select("key", "p.*")
     pieces = stored(pieces, "repeated_passages")
-    copies, single = merge_copies(pieces.where("crowded").drop("crowded"))
+    end = F.col("start") + F.size(F.split(F.col("snippet").cast("string"), " "))
+    copies, single = merge_copies(pieces.where("crowded").drop("crowded"), F.col("key"), end)
     few = pieces.where("not crowded").drop("crowded").unionByName(single.where(f"n <= {GATHERED}").drop("n"))
     tasks = max(1, -(-few.count() // TASK_SNIPPETS))
     gathered = few.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf, window), "key long, start long, end long")
-    ends = F.col("start") + F.size(F.split(F.col("snippet").cast("string"), " "))
-    return gathered.union(copies.select("key", "start", ends)).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), window))
+    return gathered.union(copies).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), window))
 
 
 def without_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", window: int = 13) -> DataFrame:

@@ -12,7 +12,9 @@ tree is a repeated string, maximal if its occurrences have different bytes befor
 gives a group of all its occurrences. A hash that very many snippets share (a passage in
 a large part of all documents) is not gathered: equal snippets are merged by aggregation first. If
 still more are left than a task can hold, each is compared with the earliest, which holds the
-common passage, and the strings that this leaves are spread by their own hash.
+common passage, and the strings that this leaves are spread by their own hash. What is worked out
+per hash is written first and joined from there, so that Spark can split the rows of a very common hash
+between tasks.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowsight.llm.tables import free_name, numbered, slices, stored
@@ -183,7 +185,7 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
             yield pd.Series([_filing(_raw(t), length).view(np.int64) for t in batch])
 
     runs = keyed.select("key", F.explode(filed("text")).alias("hash"))
-    again = runs.groupBy("hash").count().where("count > 1").select("hash", (F.col("count") > CROWD).alias("crowded"))
+    again = stored(runs.groupBy("hash").count().where("count > 1").select("hash", (F.col("count") > CROWD).alias("crowded")), "shared_hashes")
     wanted = runs.join(again, "hash").groupBy("key").agg(F.collect_set(F.when(~F.col("crowded"), F.col("hash"))).alias("few"), F.collect_set(F.when(F.col("crowded"), F.col("hash"))).alias("many"))
 
     @F.pandas_udf("array<struct<hash long, start long, snippet binary, crowded boolean>>")
@@ -201,27 +203,32 @@ def repeated_spans(keyed: DataFrame, length: int) -> DataFrame:
 
     pieces = keyed.join(wanted, "key").select("key", F.explode(cut("text", "few", "many")).alias("p")).select("key", "p.*")
     pieces = stored(pieces, "repeated_snippets")
-    copies, single = merge_copies(pieces.where("crowded").drop("crowded"))
+    copies, single = merge_copies(pieces.where("crowded").drop("crowded"), F.struct("key", "start"), F.col("start") + F.length("snippet"))
     few = pieces.where("not crowded").drop("crowded").unionByName(single.where(f"n <= {GATHERED}").drop("n"))
     tasks = max(1, -(-few.count() // TASK_SNIPPETS))
     gathered = few.groupBy(F.pmod(F.xxhash64("hash"), F.lit(tasks)).alias("task")).applyInPandas(lambda pdf: _task_spans(pdf, length), "key long, start long, end long")
-    return gathered.union(copies.select("key", "start", F.col("start") + F.length("snippet"))).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), length))
+    return gathered.union(copies).union(_crowded_spans(single.where(f"n > {GATHERED}").drop("n"), length))
 
 
-def merge_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Snippets (hash, key, start, snippet) that an earlier one equals, and the others with ``n``, how many of those share their hash."""
-    place = F.struct("key", "start")
-    pieces = pieces.withColumn("content", F.xxhash64("snippet", "hash"))
-    merged = pieces.join(pieces.groupBy("content").agg(F.min(place).alias("first")), "content")
-    single = merged.where(place == F.col("first")).select("hash", "key", "start", "snippet")
-    single = stored(single, "distinct_snippets")
-    return merged.where(place != F.col("first")), single.join(single.groupBy("hash").agg(F.count("*").alias("n")), "hash")
+def merge_copies(pieces: DataFrame, place: Column, end: Column) -> tuple[DataFrame, DataFrame]:
+    """Split snippets (hash, key, start, snippet) into those that an equal one precedes and the others.
+
+    ``place`` orders equal snippets; those that share the lowest place all count as first. The copies come as
+    (key, start, end), the others with ``n``, how many of them share their hash.
+    """
+    pieces = pieces.withColumns({"content": F.xxhash64("snippet", "hash"), "place": place})
+    firsts = stored(pieces.groupBy("content").agg(F.min("place").alias("first")), "first_snippets")
+    text = F.when(F.col("place") == F.col("first"), F.col("snippet")).alias("snippet")
+    merged = stored(pieces.join(firsts, "content").select("hash", "key", "start", end.alias("end"), text), "merged_snippets")
+    single = merged.where("snippet is not null").select("hash", "key", "start", "snippet")
+    sizes = stored(single.groupBy("hash").agg(F.count("*").alias("n")), "snippets_of_a_hash")
+    return merged.where("snippet is null").select("key", "start", "end"), single.join(sizes, "hash")
 
 
 def _crowded_spans(single: DataFrame, length: int) -> DataFrame:
     """Spans to remove in different snippets (hash, key, start, snippet), too many of a hash for one task."""
     place = F.struct("key", "start")
-    earliest = single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot"))
+    earliest = stored(single.groupBy("hash").agg(F.min(F.struct("key", "start", "snippet")).alias("pilot")), "earliest_snippets")
 
     @F.pandas_udf("spans array<int>, rest array<struct<at int, string long>>")
     def compare(text: pd.Series, pilot: pd.Series, own: pd.Series) -> pd.DataFrame:
@@ -242,7 +249,7 @@ def _crowded_spans(single: DataFrame, length: int) -> DataFrame:
     opening, closing = F.array_except(at, F.transform(at, lambda i: i + 1)), F.array_except(at, F.transform(at, lambda i: i - 1))
     passages = compared.select("key", "start", F.explode(F.arrays_zip(opening.alias("a"), closing.alias("b"))).alias("s")).select("key", F.col("start") + F.col("s.a"), F.col("start") + F.col("s.b") + length)
     strings = compared.select("key", "start", F.explode("rest").alias("r")).select("key", (F.col("start") + F.col("r.at")).alias("start"), "r.string")
-    again = strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = stored(strings.groupBy("string").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1"), "repeated_strings")
     later = strings.join(again, "string").where(place != F.col("first")).select("key", "start", F.col("start") + length)
     return passages.union(later)
 
