@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
@@ -175,3 +176,11 @@ def test_explorer_filters_by_interface(spark):
     name = flows.where("in_interface is not null").first().in_interface
     ids = lambda df: sorted(r.log_id for r in df.collect())
     assert ids(filters.explore_logs(flows, interface=name)) == ids(filters.explore_logs(filters.filter_interface(flows, name))) != []
+
+
+def test_flows_of_a_busy_source_are_shared_between_tasks(spark):
+    requests = spark.createDataFrame([(i, "10.70.0.2", None, None, D(2025, 4, 1)) for i in range(5)], REQUEST_SCHEMA)
+    flows = with_copies(edge_flows(spark), 100)
+    found = drilldown.source_flows(flows, requests).select("request_id", "position", F.spark_partition_id().alias("task")).collect()
+    assert sorted((r.request_id, r.position) for r in found) == [(i, n) for i in range(5) for n in range(1, 401)]
+    assert max(Counter(r.task for r in found).values()) < 1000
