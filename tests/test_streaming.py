@@ -9,7 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from flowsight.operators import profile, ranking
-from flowsight.sources.lines import parse_logs, read_raw_logs, rejected_lines
+from flowsight.sources.lines import file_lines, parse_logs, read_raw_logs, rejected_lines
 from flowsight.streaming import ingest
 
 LINE = "{ts}\t{src}\t10.0.0.1\tTCP\t4000\t{port}\t1\t{action}\teth0\twan0\r"
@@ -117,3 +117,12 @@ def test_files_of_one_name_keep_their_own_line_numbers(spark):
         _deliver(f"{run}/{folder}", "fw.log", [f"{folder} {n}" for n in (1, 2, 3)])
     got = sorted((r.value, r.file_name, r.line_no) for r in read_raw_logs(spark, f"{run}/*").collect())
     assert got == [(f"{folder} {n}", "fw.log", n) for folder in ("one", "two") for n in (1, 2, 3)]
+
+
+def test_only_lines_that_name_a_denial_are_parsed_for_denials(spark, tmp_path, monkeypatch):
+    _deliver(f"{tmp_path}/landing", "a.log", _file_lines(20, 1, 0))
+    monkeypatch.setattr(ingest, "log_lines_stream", lambda spark, landing: file_lines(spark.read, landing))
+    denied = ingest._denied_flows_stream(spark, f"{tmp_path}/landing")
+    condition = denied._jdf.queryExecution().optimizedPlan().toString().split("Filter ")[-1]
+    assert 0 < condition.find("Contains(value") < condition.find("RLIKE")
+    assert denied.count() == parse_logs(file_lines(spark.read, f"{tmp_path}/landing")).where("action = 'DENY'").count() == 8
