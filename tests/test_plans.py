@@ -117,3 +117,9 @@ def test_drilldowns_and_searches_join_by_equality(spark):
     )
     for pairs in (explore.search_matches(logs, searches), explore.cascading_facets(logs, searches)):
         assert "BroadcastHashJoin" in _plan(pairs) and "NestedLoop" not in _plan(pairs)
+
+
+def test_estimated_ports_are_kept_in_sketches_that_grow(spark):
+    # Registers of fixed size would take 26 KB for a source with a single port.
+    plan = _plan(profile.source_profile(_store(spark), approx=True))
+    assert "ObjectHashAggregate" in plan and "hll_sketch_agg" in plan
