@@ -95,3 +95,10 @@ def test_imported_documents_are_made_once(spark, tmp_path):
     loaded = import_documents(documents, f"{tmp_path}/store", f"{tmp_path}/quarantine")
     assert made.value == 40
     assert (loaded.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()) == (30, 10)
+
+
+def test_a_long_csv_export_is_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 10)
+    export.export_csv(spark.range(95).coalesce(1), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/part-*.csv"))) == 10
+    assert sorted(int(r.id) for r in export.read_csv_export(spark, f"{tmp_path}/csv", ["id"]).collect()) == list(range(95))
