@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import tempfile
 
@@ -81,6 +82,24 @@ def test_time_filters_keep_flows_without_a_day(spark):
     assert filter_date_range(flows, dt.date(2025, 3, 3), dt.date(2025, 3, 3)).count() == 0
 
 
+def test_a_long_csv_export_is_cut_into_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 10)
+    export.export_csv(spark.range(95).coalesce(1), f"{tmp_path}/csv")
+    assert len(list(tmp_path.glob("csv/part-*.csv"))) == 10
+    assert sorted(int(r.id) for r in export.read_csv_export(spark, f"{tmp_path}/csv", ["id"]).collect()) == list(range(95))
+
+
+def test_compressed_exports_read_back(spark, tmp_path):
+    rows = spark.range(50).select("id", (F.col("id") % 3).alias("group")).coalesce(2)
+    export.export_csv(rows, f"{tmp_path}/csv", ["group"], compression="gzip")
+    export.export_json(rows, f"{tmp_path}/json", ["group"], compression="gzip")
+    header = {gzip.open(p, "rt").readline() for p in tmp_path.glob("csv/group=*/part-*.csv.gz")}
+    assert header == {"id\n"}
+    assert sorted(int(r.id) for r in export.read_csv_export(spark, f"{tmp_path}/csv/group=*", ["id"]).collect()) == list(range(50))
+    assert len(list(tmp_path.glob("json/group=*/part-*.json.gz"))) >= 3
+    assert sorted(r.id for r in export.read_json_export(spark, f"{tmp_path}/json", "id long").collect()) == list(range(50))
+
+
 def test_imported_documents_are_made_once(spark, tmp_path):
     made = spark.sparkContext.accumulator(0)
 
@@ -95,10 +114,3 @@ def test_imported_documents_are_made_once(spark, tmp_path):
     loaded = import_documents(documents, f"{tmp_path}/store", f"{tmp_path}/quarantine")
     assert made.value == 40
     assert (loaded.count(), spark.read.parquet(f"{tmp_path}/quarantine").count()) == (30, 10)
-
-
-def test_a_long_csv_export_is_cut_into_files(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(export, "ROWS_PER_FILE", 10)
-    export.export_csv(spark.range(95).coalesce(1), f"{tmp_path}/csv")
-    assert len(list(tmp_path.glob("csv/part-*.csv"))) == 10
-    assert sorted(int(r.id) for r in export.read_csv_export(spark, f"{tmp_path}/csv", ["id"]).collect()) == list(range(95))
