@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowsight.schema import PERMIT
@@ -16,6 +16,9 @@ def trace_spread(flows: DataFrame, origins: DataFrame, path: str) -> DataFrame:
     is written below ``path``, so the number of passes is that of hosts in the longest chain. After a host is
     reached only the next contact with each neighbour matters: within the same hour single contacts are
     looked at, for later hours the first of each hour, however busy the host is.
+
+    Origins are followed in groups of 64, each a bit of a number: one contact carries all origins of a group
+    that have reached its source by then, and is one row for them.
     """
     spark = flows.sparkSession
 
@@ -26,23 +29,34 @@ def trace_spread(flows: DataFrame, origins: DataFrame, path: str) -> DataFrame:
     known = F.col("ts").isNotNull() & F.col("src_ip").isNotNull() & F.col("dst_ip").isNotNull()
     hour = lambda moment: F.date_trunc("hour", moment).cast("timestamp_ntz")
     permitted = flows.where((F.col("action") == PERMIT) & known & (F.col("src_ip") != F.col("dst_ip")))
-    contacts = written(permitted.select(F.col("src_ip").alias("via"), F.col("dst_ip").alias("next"), "ts", hour("ts").alias("hour")).distinct(), "contacts")
-    firsts = written(contacts.groupBy("via", "next", "hour").agg(F.min("ts").alias("ts")), "first_contacts")
-
-    starts = origins.select(F.col("src_ip").alias("origin")).distinct()
-    reached = starts.join(firsts, F.col("origin") == F.col("via")).groupBy("origin", F.col("next").alias("host"))
-    reached = written(reached.agg(F.min(F.struct("ts", "via")).alias("best")).withColumn("fresh", F.lit(True)), "pass_0")
+    names = origins.select(F.col("src_ip").alias("origin")).where("origin is not null").distinct().withColumn("id", F.monotonically_increasing_id())
+    names = written(names.selectExpr("origin", "shiftright(id, 6) as crew", "shiftleft(1L, cast(id & 63 as int)) as bit"), "origins")
+    # Every origin is at home before the first contact, so nothing reaches it later.
+    home = names.select("crew", F.col("origin").alias("host"), F.lit(None).cast(flows.schema["ts"].dataType).alias("ts"), F.lit(None).cast("string").alias("via"), F.col("bit").alias("bits"), F.lit(False).alias("fresh"))
+    direct = permitted.join(names, F.col("src_ip") == F.col("origin")).groupBy("crew", "dst_ip", "origin", "bit").agg(F.min("ts").alias("ts"))
+    reached = written(home.union(direct.select("crew", "dst_ip", "ts", "origin", "bit", F.lit(True))), "pass_0")
+
+    # From here on only hosts that others contact can pass anything on.
+    passing = permitted.join(permitted.select(F.col("dst_ip").alias("via")).distinct(), F.col("src_ip") == F.col("via"), "left_semi")
+    contacts = written(passing.select(F.col("src_ip").alias("via"), F.col("dst_ip").alias("next"), "ts", hour("ts").alias("hour")).distinct(), "contacts")
+    before = F.lag("hour").over(Window.partitionBy("via", "next").orderBy("hour")).alias("before")
+    firsts = written(contacts.groupBy("via", "next", "hour").agg(F.min("ts").alias("ts")).select("*", before), "first_contacts")
     turn = 0
     while not (fresh := reached.where("fresh")).isEmpty():
         turn += 1
-        fresh = fresh.select("origin", F.col("host").alias("via"), F.col("best.ts").alias("since"), hour("best.ts").alias("hour"))
-        soon = fresh.join(contacts, ["via", "hour"]).where("ts > since")
-        later = fresh.withColumnRenamed("hour", "since_hour").join(firsts, "via").where("hour > since_hour")
-        steps = [df.where("next != origin").groupBy("origin", F.col("next").alias("host")).agg(F.min(F.struct("ts", "via")).alias("best")) for df in (soon, later)]
-        both = reached.select("origin", "host", "best", F.col("best.ts").alias("before"))
-        for step in steps:
-            both = both.unionByName(step, allowMissingColumns=True)
-        both = both.groupBy("origin", "host").agg(F.min("best").alias("best"), F.min("before").alias("before"))
-        earlier = F.col("before").isNull() | (F.col("best.ts") < F.col("before"))
-        reached = written(both.select("origin", "host", "best", earlier.alias("fresh")), f"pass_{turn}")
-    return reached.select("origin", "host", F.col("best.ts").alias("reached_at"), "best.via")
+        fresh = fresh.select("crew", F.col("host").alias("via"), F.col("ts").alias("since"), hour("ts").alias("hour"), "bits")
+        soon = fresh.join(contacts, ["via", "hour"]).where("ts > since").groupBy("crew", "next", "via", "since", "bits").agg(F.min("ts").alias("ts"))
+        # A contact carries all that arrived in earlier hours, if anything did since the one before it.
+        order = Window.partitionBy("crew", "via").orderBy("since_hour")
+        arrived = fresh.groupBy("crew", "via", F.col("hour").alias("since_hour")).agg(F.bit_or("bits").alias("bits"))
+        arrived = arrived.select("crew", "via", "since_hour", F.lead("since_hour").over(order).alias("until"), F.bit_or("bits").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("bits"))
+        carried = "hour > since_hour and (until is null or hour <= until) and (before is null or before <= since_hour)"
+        later = arrived.join(firsts, "via").where(carried)
+        both = reached.withColumn("fresh", F.lit(False))
+        for step in (soon, later):
+            both = both.union(step.select("crew", "next", "ts", "via", "bits", F.lit(True)))
+        # Of each origin only the earliest arrival at a host stays, by the smallest source.
+        arrivals = Window.partitionBy("crew", "host").orderBy("ts", "via", "fresh")
+        there = F.coalesce(F.bit_or("bits").over(arrivals.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+        reached = written(both.withColumn("bits", F.col("bits").bitwiseAND(F.bitwise_not(there))).where("bits != 0"), f"pass_{turn}")
+    return reached.where("ts is not null").join(names, "crew").where("bits & bit != 0").select("origin", "host", F.col("ts").alias("reached_at"), "via")

@@ -49,6 +49,15 @@ def test_spread_follows_contacts_in_time_order(spark, tmp_path):
     assert ("c0", "c8") in want and ("c0", "early") not in want
 
 
+def test_a_contact_is_followed_once_for_many_origins(spark, tmp_path):
+    names = [f"o{i}" for i in range(64)]
+    rows = [(i, name, "relay", 1, 1, "PERMIT") for i, name in enumerate(names)] + [(200 + i, "relay", f"h{i}", 1, 1, "PERMIT") for i in range(50)]
+    want = compare(flows(spark, rows), spark.createDataFrame([(n,) for n in names], "src_ip string"), tmp_path)
+    assert len(want) == 64 * 51
+    last = max(tmp_path.glob("pass_*"), key=lambda p: int(p.name.split("_")[1]))
+    assert spark.read.parquet(str(last)).count() < len(want) / 4
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_spread_over_the_flow_log(spark, tmp_path, folder):
     path = table_folder(folder)
